@@ -11,12 +11,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
 from ..config import AWARD, ProductSpec
 from ..functions import json as J
 from ..functions.casts import cast_value, spark_type, value_json
 from ..functions.keys import concat_key
 from .header import header_columns
+from .versions import top_per_group
 
 
 @dataclass(frozen=True)
@@ -110,7 +112,9 @@ def upsert(target: DataFrame | None, source: DataFrame, columns: list[FieldColum
     types = {**spec.common_types, **{c.name: spark_type(c.type) for c in columns}}
     source_cols = set(source.columns)
     if target is None:
-        return source.select(*[_typed(F.col(n), types[n], n, meta.get(n, {})) for n in names])
+        return source.select(
+            *[_typed(F.col(n) if n in source_cols else F.lit(None), types[n], n, meta.get(n, {})) for n in names]
+        )
     tcols = {c.lower(): c for c in target.columns}
     s = source.select(*[F.col(c).alias("s__" + c) for c in source.columns], F.lit(True).alias("s__present"))
     t = target.select(*[F.col(c).alias("t__" + c.lower()) for c in target.columns])
@@ -146,13 +150,14 @@ def fact_projection(inter: DataFrame, columns: list[FieldColumn], spec: ProductS
 def bridge_rows(inter: DataFrame, column: FieldColumn, spec: ProductSpec = AWARD) -> DataFrame:
     """Rows of one bridge table: one per distinct non-null item of an array, one per scalar."""
     v = F.col(column.name)
+    if not isinstance(inter.schema[column.name].dataType, VariantType):
+        # A bridge field whose deployed column kept a scalar type.
+        v = v.cast("variant")
     items = F.coalesce(J.array_items(v), F.array(v))
     ex = inter.filter(v.isNotNull()).select(
         "tenant_id", spec.id_column, F.posexplode(items).alias("_pos", "_item")
     ).filter(~F.is_variant_null("_item"))
     ex = ex.select("tenant_id", spec.id_column, "_pos", J.text("_item").alias("_text"), F.to_json("_item").alias("_json"))
-    from .versions import top_per_group
-
     first = top_per_group(ex, [spec.id_column, "_text"], [F.col("_pos")])
     gk = f"{column.name}_group_key"
     return first.select(

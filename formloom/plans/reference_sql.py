@@ -1,0 +1,7 @@
+"""DuckDB SQL that states what some queries return, over the same tables as views.
+
+Used by the tests to compare a query with an independent formulation.  Only queries whose
+result plain SQL can state exactly are listed.
+"""
+
+ORACLE_SQL: dict[str, str] = {}

@@ -13,7 +13,11 @@ from ..config import AWARD
 from ..functions import json as J
 from ..functions.names import normalize_field_id
 from ..operators import answers, fields, versions
+from ..operators import approx as approx_ops
 from ..operators import header as H
+from ..operators import history as history_ops
+from ..operators.profiles import json_paths
+from ..operators.wide import common_long
 from ..sources import landing as L
 from .inputs import Inputs
 
@@ -355,8 +359,6 @@ def field_usage_across_tenants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every JSON path in the documents with its value types and frequency."""
-    from ..operators.profiles import json_paths
-
     s = Inputs(spark, data_dir).staged
     paths = json_paths(s.select("raw_sha256", "loaded_at", "source_file", "doc"))
     return paths
@@ -393,8 +395,6 @@ def tenant_current_awards(spark: SparkSession, data_dir: str, tenant: str | None
     """One tenant's current awards with its custom fields as typed values, in long form."""
     inp = Inputs(spark, data_dir)
     cur = _tenant_filter(inp.current, tenant).filter(F.col("element_count") > 0)
-    from ..operators.wide import common_long
-
     common = common_long(cur)
     typed = answers.typed_answers(answers.flatten_answers(cur), inp.catalog).filter(F.col("value_json").isNotNull())
     dyn = typed.select("award_id", F.lower("column_name").alias("column_name"), "value_json")
@@ -529,3 +529,62 @@ def field_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min_by("value_json", order).alias("min_json"),
         F.max_by("value_json", order).alias("max_json"),
     )
+
+
+# ---- version history ------------------------------------------------------------------------
+
+
+def array_difference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Field ids gained and lost between consecutive versions of each award."""
+    return history_ops.field_set_changes(Inputs(spark, data_dir).staged)
+
+
+def answer_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field whose answer changed from one version of an award to the next."""
+    return history_ops.answer_changes(Inputs(spark, data_dir).staged)
+
+
+def award_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per award version with its validity interval and current flag."""
+    return history_ops.header_history(Inputs(spark, data_dir).staged).drop("sqlized_tenant_id")
+
+
+def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status changes between consecutive versions, counted per tenant."""
+    return history_ops.status_transitions(Inputs(spark, data_dir).staged)
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versions loaded after a newer version of the same award was already loaded."""
+    return history_ops.late_arrivals(Inputs(spark, data_dir).staged)
+
+
+# ---- approximate summaries ------------------------------------------------------------------
+
+
+def approx_distinct_awards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct awards per tenant and month of update time."""
+    s = Inputs(spark, data_dir).staged.withColumn("month", F.trunc(F.col("update_ts").cast("date"), "month"))
+    return approx_ops.distinct_per_group(s, ["sqlized_tenant_id", "month"], "award_id", "awards_approx")
+
+
+def approx_field_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct current values per tenant and field."""
+    t = Inputs(spark, data_dir).typed.filter(F.col("value_json").isNotNull())
+    t = t.withColumn("_canon", F.to_json(F.parse_json("value_json")))
+    return approx_ops.distinct_per_group(t, ["sqlized_tenant_id", "column_name"], "_canon", "distinct_approx")
+
+
+def approx_version_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quantiles of versions per award, per tenant of the award's winner."""
+    inp = Inputs(spark, data_dir)
+    per_award = inp.staged.groupBy("award_id").agg(F.countDistinct("raw_sha256").alias("v"))
+    owner = inp.current.select("award_id", "sqlized_tenant_id")
+    j = per_award.join(owner, "award_id")
+    return approx_ops.quantiles_per_group(j, ["sqlized_tenant_id"], "v", [0.5, 0.9, 0.99], ["p50", "p90", "p99"])
+
+
+def approx_top_bridge_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequent values of each bridge field per tenant (at least 5 % of the field's values)."""
+    b = answers.bridge_items(Inputs(spark, data_dir).typed)
+    return approx_ops.frequent_items(b, ["sqlized_tenant_id", "column_name"], "item_text")
