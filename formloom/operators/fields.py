@@ -95,12 +95,13 @@ def field_history(elements: DataFrame) -> DataFrame:
     )
 
 
-_WINNER_ORDER = [F.col("max_timestamp").desc_nulls_last()] + [F.col(c).asc_nulls_last() for c in DEFINITION]
+def _winner_order() -> list[Column]:
+    return [F.col("max_timestamp").desc_nulls_last()] + [F.col(c).asc_nulls_last() for c in DEFINITION]
 
 
 def current_definitions(history: DataFrame) -> DataFrame:
     """The field catalog proper: newest definition per (normalised tenant, column name)."""
-    return top_per_group(history, ["sqlized_tenant_id", "sqlized_id"], _WINNER_ORDER).select(*CATALOG_COLUMNS)
+    return top_per_group(history, ["sqlized_tenant_id", "sqlized_id"], _winner_order()).select(*CATALOG_COLUMNS)
 
 
 def latest_definition(history: DataFrame) -> DataFrame:

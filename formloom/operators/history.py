@@ -13,15 +13,17 @@ from pyspark.sql import functions as F
 from ..config import AWARD, ProductSpec
 from ..functions import json as J
 from ..functions.arrays import array_difference
-from .versions import RANK_ASC, distinct_versions
+from .versions import distinct_versions, rank_asc
 
-_BY_AWARD = Window.partitionBy("award_id").orderBy(*RANK_ASC)
+
+def _by_award() -> Window:
+    return Window.partitionBy("award_id").orderBy(*rank_asc())
 
 
 def ranked_versions(staged: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Distinct versions with ``rank`` (1 = least) and ``is_latest``."""
     v = distinct_versions(staged, keep)
-    ranked = v.withColumn("rank", F.row_number().over(_BY_AWARD).cast("int"))
+    ranked = v.withColumn("rank", F.row_number().over(_by_award()).cast("int"))
     n = ranked.groupBy("award_id").agg(F.max("rank").alias("_n"))
     return ranked.join(n, "award_id").withColumn("is_latest", F.col("rank") == F.col("_n")).drop("_n")
 
@@ -53,7 +55,7 @@ def _ids(doc, spec: ProductSpec) -> F.Column:
 def field_set_changes(staged: DataFrame, spec: ProductSpec = AWARD) -> DataFrame:
     """Ids gained and lost between consecutive versions, order and repeats kept."""
     v = distinct_versions(staged, keep=["doc"]).select("award_id", "raw_sha256", "version", "update_ts", _ids(F.col("doc"), spec).alias("ids"))
-    w = v.withColumn("prev_raw_sha256", F.lag("raw_sha256").over(_BY_AWARD)).withColumn("_prev_ids", F.lag("ids").over(_BY_AWARD))
+    w = v.withColumn("prev_raw_sha256", F.lag("raw_sha256").over(_by_award())).withColumn("_prev_ids", F.lag("ids").over(_by_award()))
     return w.filter(F.col("prev_raw_sha256").isNotNull()).select(
         "award_id",
         "raw_sha256",
@@ -79,7 +81,7 @@ def answer_changes(staged: DataFrame, spec: ProductSpec = AWARD) -> DataFrame:
     ).filter(F.col("form_id").isNotNull())
     per = vals.groupBy("award_id", "raw_sha256", "form_id").agg(F.max("_j").alias("value"))
     order = v.select("award_id", "raw_sha256", "version", "update_ts").withColumn(
-        "prev_raw_sha256", F.lag("raw_sha256").over(_BY_AWARD)
+        "prev_raw_sha256", F.lag("raw_sha256").over(_by_award())
     )
     pairs = order.filter(F.col("prev_raw_sha256").isNotNull())
     cur = per.select("award_id", "raw_sha256", "form_id", F.col("value").alias("new_json"))
@@ -111,8 +113,8 @@ def _status_versions(staged: DataFrame) -> DataFrame:
 def header_history(staged: DataFrame) -> DataFrame:
     """One row per version with its validity interval and current flag (slowly changing)."""
     v = _status_versions(staged)
-    w = v.withColumn("valid_to", F.lead("update_ts").over(_BY_AWARD)).withColumn(
-        "_next", F.lead("raw_sha256").over(_BY_AWARD)
+    w = v.withColumn("valid_to", F.lead("update_ts").over(_by_award())).withColumn(
+        "_next", F.lead("raw_sha256").over(_by_award())
     )
     return w.select(
         "award_id",
@@ -130,8 +132,8 @@ def header_history(staged: DataFrame) -> DataFrame:
 
 def status_transitions(staged: DataFrame) -> DataFrame:
     """Counts of status changes between consecutive versions, per tenant of the later one."""
-    h = _status_versions(staged).withColumn("from_status", F.lag("status_key").over(_BY_AWARD)).withColumn(
-        "_has_prev", F.lag("raw_sha256").over(_BY_AWARD).isNotNull()
+    h = _status_versions(staged).withColumn("from_status", F.lag("status_key").over(_by_award())).withColumn(
+        "_has_prev", F.lag("raw_sha256").over(_by_award()).isNotNull()
     )
     t = h.filter(F.col("_has_prev") & ~F.col("from_status").eqNullSafe(F.col("status_key")))
     return t.groupBy("sqlized_tenant_id", "from_status", F.col("status_key").alias("to_status")).agg(
@@ -147,7 +149,7 @@ def late_arrivals(staged: DataFrame) -> DataFrame:
     ranks = (
         d.select("award_id", "raw_sha256", "version", "update_ts")
         .distinct()
-        .withColumn("_r", F.row_number().over(_BY_AWARD))
+        .withColumn("_r", F.row_number().over(_by_award()))
     )
     first = d.groupBy("award_id", "raw_sha256").agg(F.min("loaded_at").alias("_first"))
     r = ranks.join(first, ["award_id", "raw_sha256"])

@@ -32,16 +32,14 @@ STAGED_COLUMNS = [
     "doc",
 ]
 
-RANK_DESC = [
-    F.col("version").desc_nulls_last(),
-    F.col("update_ts").desc_nulls_last(),
-    F.col("raw_sha256").desc(),
-]
-RANK_ASC = [
-    F.col("version").asc_nulls_first(),
-    F.col("update_ts").asc_nulls_first(),
-    F.col("raw_sha256").asc(),
-]
+def rank_desc() -> list[Column]:
+    """The version ranking, best first."""
+    return [F.col("version").desc_nulls_last(), F.col("update_ts").desc_nulls_last(), F.col("raw_sha256").desc()]
+
+
+def rank_asc() -> list[Column]:
+    """The version ranking, least first."""
+    return [F.col("version").asc_nulls_first(), F.col("update_ts").asc_nulls_first(), F.col("raw_sha256").asc()]
 
 
 def stage(parsed: DataFrame, spec: ProductSpec = AWARD) -> DataFrame:
@@ -79,7 +77,7 @@ def latest_version(staged: DataFrame, keep: list[str] | None = None) -> DataFram
     """
     extra = [c for c in (keep or []) if c not in ("award_id", "tenant_id", "version", "update_ts", "raw_sha256")]
     cols = ["award_id", "tenant_id", "version", "update_ts", "raw_sha256", *extra]
-    winners = top_per_group(staged.select(*cols), ["award_id"], RANK_DESC)
+    winners = top_per_group(staged.select(*cols), ["award_id"], rank_desc())
     seen = staged.groupBy("award_id").agg(F.count(F.lit(1)).alias("versions_seen"))
     return winners.join(seen, "award_id").select(
         "award_id", "tenant_id", "version", "update_ts", "raw_sha256", "versions_seen", *extra
@@ -111,7 +109,7 @@ def distinct_versions(staged: DataFrame, keep: list[str] | None = None) -> DataF
 def version_history(staged: DataFrame) -> DataFrame:
     """Distinct versions with their 1-based rank among the award's versions, least first."""
     versions = distinct_versions(staged)
-    w = Window.partitionBy("award_id").orderBy(*RANK_ASC)
+    w = Window.partitionBy("award_id").orderBy(*rank_asc())
     ranked = versions.withColumn("rank", F.row_number().over(w).cast("int"))
     top = Window.partitionBy("award_id")
     return ranked.withColumn("is_latest", F.col("rank") == F.max("rank").over(top))

@@ -94,7 +94,7 @@ class LandingStream:
         if state is not None:
             fresh = fresh.unionByName(state)
         seen = fresh.groupBy("award_id").agg(F.sum("versions_seen").alias("versions_seen"))
-        winners = versions.top_per_group(fresh.drop("versions_seen"), ["award_id"], versions.RANK_DESC)
+        winners = versions.top_per_group(fresh.drop("versions_seen"), ["award_id"], versions.rank_desc())
         merged = winners.join(seen, "award_id").select(
             "award_id", "tenant_id", "version", "update_ts", "raw_sha256", F.col("versions_seen").cast("bigint")
         )
