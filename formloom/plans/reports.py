@@ -16,6 +16,7 @@ from ..operators import answers, fields, versions
 from ..operators import approx as approx_ops
 from ..operators import header as H
 from ..operators import history as history_ops
+from ..operators import matching
 from ..operators.profiles import json_paths
 from ..operators.wide import common_long
 from ..sources import landing as L
@@ -588,3 +589,18 @@ def approx_top_bridge_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequent values of each bridge field per tenant (at least 5 % of the field's values)."""
     b = answers.bridge_items(Inputs(spark, data_dir).typed)
     return approx_ops.frequent_items(b, ["sqlized_tenant_id", "column_name"], "item_text")
+
+
+# ---- learning from the catalog ----------------------------------------------------------------
+
+
+def suggest_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A column type for each field with an unmapped form type, from how its answers look."""
+    inp = Inputs(spark, data_dir)
+    cat = fields.with_types(inp.definitions)
+    return matching.suggest_types(cat, matching.answer_profiles(inp.elements))
+
+
+def match_fields_across_tenants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields of different tenants that share a normalised header or id, grouped."""
+    return matching.match_fields(Inputs(spark, data_dir).catalog)
