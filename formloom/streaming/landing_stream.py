@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ..config import AWARD, ProductSpec
 from ..operators import fields, versions
+from ..plans.model import ModelJob, tables_long
 from ..session import new_workspace
 from ..sources import landing as L
 from ..sources.warehouse import Warehouse
@@ -168,3 +169,23 @@ def stream_tenant_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.groupBy("sqlized_tenant_id", "day").agg(
         F.countDistinct("raw_sha256").alias("versions"), F.countDistinct("award_id").alias("awards")
     )
+
+
+def stream_upsert_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep every tenant's intermediate, fact and bridge tables current from the landing stream.
+
+    Each micro-batch appends its landing rows to a log and runs one incremental modelling run
+    named after the batch id over the log: tenants without new rows are skipped, and a batch
+    replayed after a restart resumes its own run instead of merging twice.
+    """
+    s = _stream(spark, data_dir, "stream-upsert")
+    schemas = spark.read.parquet(f"{s.landing_dir}/deployed_schemas.parquet")
+    columns = spark.read.parquet(f"{s.landing_dir}/deployed_columns.parquet")
+    job = ModelJob(spark, s.wh, schemas, columns)
+
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        s._append(batch, "landing", batch_id)
+        job.run(s.read_appended("landing", LANDING_SCHEMA), f"batch-{batch_id}")
+
+    s.run("upsert", merge_batch)
+    return tables_long(s.wh, AWARD.inter_table)
