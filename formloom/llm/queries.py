@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from formloom.llm.language_id import fit_languages, identify_languages
 from formloom.llm.quality import fit_quality, score_quality
+from formloom.llm.simhash import near_duplicate_groups
 
 
 def held_out() -> Column:
@@ -34,3 +35,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     scored = score_quality(docs.select("doc_id", "text"), fit_quality(labelled_quality(docs, labels)))
     return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of every document, and the smallest document id of its near-duplicate group."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    groups = near_duplicate_groups(docs, words=3, distance=2)
+    digits = F.lower(F.lpad(F.hex("fp"), 16, "0"))
+    return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
