@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from formloom.llm.decontamination import find_passages, hit_words
 from formloom.llm.language_id import fit_languages, identify_languages
+from formloom.llm.packing import pack_documents
 from formloom.llm.quality import fit_quality, score_quality
 from formloom.llm.simhash import near_duplicate_groups
 
@@ -43,3 +47,27 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = near_duplicate_groups(docs, words=3, distance=2)
     digits = F.lower(F.lpad(F.hex("fp"), 16, "0"))
     return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that lie in passages of ten words shared with the benchmark."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    found = find_passages(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"), window=10)
+    items = F.array_sort(F.array_distinct(F.transform("matches", lambda m: m["item"])))
+    counted = found.select(
+        "doc_id", F.col("n_words").cast("long").alias("n_words"), hit_words(F.col("matches")).cast("long").alias("n_hit"),
+        items.alias("items"),
+    )
+    return counted.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def packed_documents(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Pieces of all documents packed into training sequences of 2048 tokens.
+
+    ``tokenizers`` is the folder that holds byte_bpe_50k.tiktoken, by default $TOKENIZER_DIR.
+    """
+    ranks = f"{tokenizers or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken"
+    return pack_documents(spark.read.parquet(f"{data_dir}/documents.parquet"), ranks, window=2048, end_id=1)
