@@ -52,7 +52,8 @@ def fill_counts(target: np.ndarray, columns: np.ndarray, steps: int = 1000) -> n
         active[int(gain.argmax())] = True
         while True:
             ids = np.flatnonzero(active)
-            best = np.linalg.lstsq(columns[:, ids], target, rcond=None)[0]
+            chosen = columns[:, ids]
+            best = np.linalg.solve(chosen.T @ chosen + 1e-9 * np.eye(len(ids)), chosen.T @ target)
             low = best <= 1e-9
             if not low.any():
                 x[:] = 0
