@@ -106,7 +106,8 @@ def allocate(rows: int, joint: np.ndarray, distance: int) -> list[tuple[list[int
         for p in share[bits]:
             differs = 2 * p * (1 - p)
             reach = reach * (1 - differs) + np.append(0, reach[:-1]) * differs
-        partner = -np.expm1(-rows * reach.sum())
+        others = rows * reach.sum()
+        partner = 1 - (1 + others) * np.exp(-others)  # a single unrelated one is told apart at once
         return rows * (len(changes(radius, bits)) + partner * verify)
 
     best: tuple[float, list[tuple[list[int], int]]] = (np.inf, [])
@@ -148,7 +149,9 @@ def fingerprint_links(prints: DataFrame, distance: int = 2) -> DataFrame:
             key = F.col("fp").bitwiseXOR(F.lit(change)).bitwiseAND(F.lit(mask))
             keys.append(F.struct(F.lit(group).alias("g"), key.alias("key")))
     probes = prints.select("fp", F.explode(F.array(*keys)).alias("k")).select("fp", "k.g", "k.key")
-    shared = probes.groupBy("g", "key").agg(F.min("fp").alias("low"), F.max("fp").alias("high")).where("low < high")
+    met = probes.groupBy("g", "key").agg(F.min("fp").alias("low"), F.max("fp").alias("high"), F.count("fp").alias("n"))
+    close = F.bit_count(F.col("low").bitwiseXOR(F.col("high"))) <= distance
+    shared = met.where((F.col("n") > 2) | ((F.col("n") == 2) & close))
     partnered = probes.join(shared, ["g", "key"], "left_semi").select("fp").distinct()
 
     near, far = distance // 2, distance - distance // 2
