@@ -9,9 +9,14 @@ from pyspark.sql import functions as F
 
 from formloom.llm.decontamination import find_passages, hit_words
 from formloom.llm.language_id import fit_languages, identify_languages
+from formloom.llm.html_text import extract_pages
 from formloom.llm.packing import pack_documents
+from formloom.llm.licenses import scan_licenses
 from formloom.llm.quality import fit_quality, score_quality
+from formloom.llm.sharding import shard_documents
 from formloom.llm.simhash import near_duplicate_groups
+from formloom.llm.warc import read_warc, write_warc
+from formloom.session import new_workspace
 
 
 def held_out() -> Column:
@@ -71,3 +76,37 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizers: str | None
     """
     ranks = f"{tokenizers or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken"
     return pack_documents(spark.read.parquet(f"{data_dir}/documents.parquet"), ranks, window=2048, end_id=1)
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in 16 shards of nearly equal bytes."""
+    placed = shard_documents(spark.read.parquet(f"{data_dir}/documents.parquet"), shards=16)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written to WARC archives in the shared folder, as they read back."""
+    folder = new_workspace(spark, "warc")
+    manifest = write_warc(spark.read.parquet(f"{data_dir}/pages.parquet"), folder)
+    return read_warc(folder, manifest).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page."""
+    pages = extract_pages(spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that every document names, best match first."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    found = scan_licenses(docs, threshold=0.8)
+    best = F.get("licenses", F.lit(0))
+    return found.select(
+        "doc_id", best["license"].alias("license"), best["dice"].alias("dice"), F.size("licenses").alias("n_licenses"), "licenses"
+    )
