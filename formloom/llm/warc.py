@@ -77,22 +77,23 @@ def write_warc(
         F.col(page_id).cast("long").alias("page_id"), F.col(url).alias("url"),
         F.coalesce(F.col(html), F.lit("")).cast("binary").alias("payload"),
     )
-    hashed = rows.withColumn("digest", F.unhex(F.sha2("payload", 256)))
-    repeats = (
-        hashed.where(F.length("payload") >= least_repeat)
-        .groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
-        .where("n > 1 AND first IS NOT NULL").select("digest", "first")
-    )
+    digests = rows.where(F.length("payload") >= least_repeat).select("page_id", F.unhex(F.sha2("payload", 256)).alias("digest"))
+    repeats = digests.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
+    repeats = repeats.where("n > 1 AND first IS NOT NULL").select("digest", "first")
+    # Small rows that tell the writer, just before a page, which payloads to answer by which page.
+    links = digests.join(repeats, "digest").select("page_id", "digest", "first").distinct()
     tasks = pages.count() // RANGE_ROWS + 1
-    order = [F.asc_nulls_last("page_id"), F.asc("url"), F.asc("digest")]
-    ranged = hashed.join(repeats, "digest", "left").repartitionByRange(tasks, F.asc_nulls_last("page_id"))
+    ranged = rows.unionByName(links, allowMissingColumns=True).repartitionByRange(tasks, F.asc_nulls_last("page_id"))
+    order = [F.asc_nulls_last("page_id"), F.asc_nulls_last("digest"), F.asc("url"), F.asc("payload")]
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, root = fs.FileSystem.from_uri(folder)
         context = TaskContext.get()
         part, attempt = context.partitionId(), context.taskAttemptId()
         buffer, files, records = io.BytesIO(), [], 0
-        current, answered = None, set()
+        current: int | None = -1
+        earlier: dict[bytes, int] = {}  # payload digests of the current page id, and the pages they repeat
+        answered: set[bytes] = set()  # those of them that this page id has a response for
 
         def close() -> None:
             nonlocal buffer, records
@@ -107,13 +108,18 @@ def write_warc(
         for batch in batches:
             ids, firsts = batch["page_id"].astype("Int64"), batch["first"].astype("Int64")
             for page, link, body, digest, first in zip(ids, batch["url"], batch["payload"], batch["digest"], firsts, strict=True):
-                page, first = (None if pd.isna(v) else int(v) for v in (page, first))
+                page = None if pd.isna(page) else int(page)
                 if page != current:
-                    current, answered = page, set()
-                if first == page and bytes(digest) not in answered:
-                    answered.add(bytes(digest))
-                    first = None
-                record = warc_record(page, link, bytes(body), first, date, records)
+                    current, earlier, answered = page, {}, set()
+                if body is None:
+                    earlier[bytes(digest)] = int(first)
+                    continue
+                own = hashlib.sha256(body).digest()
+                refers_to = earlier.get(own)
+                if refers_to is not None and refers_to == page and own not in answered:
+                    answered.add(own)
+                    refers_to = None
+                record = warc_record(page, link, bytes(body), refers_to, date, records)
                 buffer.write(gzip.compress(record, 6, mtime=0))
                 records += 1
                 if buffer.tell() >= file_bytes:
