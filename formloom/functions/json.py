@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 
 # A JSON string literal; written in the unrolled-loop form with possessive quantifiers so the
 # regex engine never recurses, however long the string is.
-_STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-_JSON_WS = r"[ \t\n\r]"
 
 # updateDate-style text: date, 'T' or one space, time, optional fraction, optional offset.
 _ISO_TS = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
@@ -110,40 +108,21 @@ def utc_wall_clock(ts: Column | str) -> Column:
     return F.convert_timezone(F.current_timezone(), F.lit("UTC"), _col(ts).cast("timestamp_ntz"))
 
 
-def strict_single_value(raw: Column | str) -> Column:
-    """True when text that already parses as JSON holds nothing after its first value.
+def marked_parse(raw: Column | str, mark: Column | str) -> Column:
+    """Parse JSON text as the first item of an array that ends with ``mark``; see :func:`whole_value`."""
+    return F.try_parse_json(F.concat(F.lit("["), _col(raw), F.lit(',"'), _col(mark), F.lit('"]')))
 
-    Spark's parser stops after the first complete value, so '{"a":1} x' or '{"a":1}{"b":2}'
-    would pass.  String literals are blanked, whitespace dropped, and the remaining bracket
-    structure must close exactly at the last character.
+
+def whole_value(marked: Column | str, mark: Column | str) -> Column:
+    """The value in the result of :func:`marked_parse`, if the text held exactly one value, else NULL.
+
+    Spark's parser stops after the first complete value, so '{"a":1} x' or '1 2' would pass.  With
+    a mark behind it that the text cannot contain, such as the text's own hash, anything after
+    the first value moves or hides the mark.
     """
-    raw = _col(raw)
-    squeezed = F.regexp_replace(F.regexp_replace(raw, _STRING_LITERAL, '""'), _JSON_WS, "")
-    first = F.substring(squeezed, 1, 1)
-    last = F.substring(squeezed, -1, 1)
-    brackets = F.regexp_replace(squeezed, r"[^\[\]{}]", "")
-    # Depth after each bracket; the value is complete the first time depth returns to zero,
-    # which must be at the very last bracket.
-    depth = F.aggregate(
-        F.split(brackets, ""),
-        F.struct(F.lit(0).alias("d"), F.lit(0).alias("i"), F.lit(-1).alias("closed_at")),
-        lambda acc, c: F.struct(
-            (acc["d"] + F.when(c.isin("{", "["), 1).when(c.isin("}", "]"), -1).otherwise(0)).alias("d"),
-            (acc["i"] + 1).alias("i"),
-            F.when(
-                (acc["closed_at"] < 0)
-                & ((acc["d"] + F.when(c.isin("{", "["), 1).when(c.isin("}", "]"), -1).otherwise(0)) == 0),
-                acc["i"],
-            )
-            .otherwise(acc["closed_at"])
-            .alias("closed_at"),
-        ),
-    )
-    container = first.isin("{", "[")
-    closes_at_end = depth["closed_at"] == F.length(brackets) - 1
-    matching_end = ((first == "{") & (last == "}")) | ((first == "[") & (last == "]"))
-    scalar_ok = squeezed.rlike(r'^(""|-?[0-9][0-9.eE+-]*|true|false|null)$')
-    return F.when(container, matching_end & closes_at_end).otherwise(scalar_ok)
+    marked = _col(marked)
+    alone = F.try_variant_get(marked, "$[1]", "string").eqNullSafe(_col(mark)) & F.variant_get(marked, "$[2]", "variant").isNull()
+    return F.when(alone, F.variant_get(marked, "$[0]", "variant"))
 
 
 def evaluate_once(expr: Column) -> Column:

@@ -159,10 +159,14 @@ def group_keys(current: DataFrame, catalog: DataFrame, typed: DataFrame) -> Data
     """Group keys per current award and bridge field, in working and literal form."""
     bridges = catalog.filter("is_bridge").select("sqlized_tenant_id", F.col("sqlized_id").alias("column_name"))
     awards = current.filter(F.col("element_count") > 0).select("sqlized_tenant_id", "tenant_id", "award_id")
-    pairs = awards.join(bridges, "sqlized_tenant_id")
-    vals = typed.select(
-        "award_id", "column_name", F.when(F.col("k_text").isNotNull(), J.text(F.parse_json("k_text"))).alias("_text")
+    # One array per tenant: awards of a large tenant meet one row each, not one for each field.
+    by_tenant = bridges.groupBy("sqlized_tenant_id").agg(F.collect_list("column_name").alias("_columns"))
+    pairs = awards.join(by_tenant, "sqlized_tenant_id").select(
+        "sqlized_tenant_id", "tenant_id", "award_id", F.explode("_columns").alias("column_name")
     )
+    # Only bridge values are JSON text; other fields' texts are plain.
+    value = F.when(F.col("is_bridge"), F.try_parse_json("k_text"))
+    vals = typed.filter("is_bridge").select("award_id", "column_name", F.when(~F.is_variant_null(value), J.text(value)).alias("_text"))
     j = pairs.join(vals, ["award_id", "column_name"], "left")
     return j.select(
         "sqlized_tenant_id",

@@ -88,8 +88,13 @@ def answer_changes(staged: DataFrame, spec: ProductSpec = AWARD) -> DataFrame:
     prev = per.select("award_id", F.col("raw_sha256").alias("prev_raw_sha256"), "form_id", F.col("value").alias("old_json"))
     new_side = pairs.join(cur, ["award_id", "raw_sha256"])
     old_side = pairs.join(prev, ["award_id", "prev_raw_sha256"])
-    keys = ["award_id", "raw_sha256", "prev_raw_sha256", "update_ts", "form_id"]
-    both = new_side.select(*keys, "new_json").join(old_side.select(*keys, "old_json"), keys, "full_outer")
+    # The update time may be NULL, so it is carried along and not a join key.
+    keys = ["award_id", "raw_sha256", "prev_raw_sha256", "form_id"]
+    both = (
+        new_side.select(*keys, "new_json", F.col("update_ts").alias("_new_ts"))
+        .join(old_side.select(*keys, "old_json", F.col("update_ts").alias("_old_ts")), keys, "full_outer")
+        .withColumn("update_ts", F.coalesce("_new_ts", "_old_ts"))
+    )
     # Object keys are sorted by the JSON writer, so equal JSON values have equal text.
     return both.filter(~F.col("old_json").eqNullSafe(F.col("new_json"))).select(
         "award_id", "raw_sha256", "form_id", "update_ts", "old_json", "new_json"

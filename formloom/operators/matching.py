@@ -106,7 +106,7 @@ def match_fields(catalog: DataFrame) -> DataFrame:
     )
     j = keyed.join(sizes, "match_key").join(top.select("match_key", F.col("resolved_type").alias("group_type"), F.col("_n").alias("_agree")), "match_key")
     return j.filter(F.col("tenants") > 1).select(
-        F.sha2("match_key", 256).substr(1, 16).alias("match_group"),
+        F.sha2("match_key", 256).alias("match_group"),
         "match_key",
         "sqlized_tenant_id",
         "sqlized_id",

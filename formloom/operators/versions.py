@@ -104,12 +104,3 @@ def distinct_versions(staged: DataFrame, keep: list[str] | None = None) -> DataF
         F.max("loaded_at").alias("last_loaded"),
     )
     return one.join(stats, "raw_sha256")
-
-
-def version_history(staged: DataFrame) -> DataFrame:
-    """Distinct versions with their 1-based rank among the award's versions, least first."""
-    versions = distinct_versions(staged)
-    w = Window.partitionBy("award_id").orderBy(*rank_asc())
-    ranked = versions.withColumn("rank", F.row_number().over(w).cast("int"))
-    top = Window.partitionBy("award_id")
-    return ranked.withColumn("is_latest", F.col("rank") == F.max("rank").over(top))

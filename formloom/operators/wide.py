@@ -30,6 +30,12 @@ class FieldColumn:
     type: str  # stored column type
     comment: str | None = None
     is_bridge: bool = False
+    sqlized_id: str | None = None  # the field's normalised id; the stored name may differ in case
+
+    @property
+    def key_name(self) -> str:
+        """What group keys hash: the same for a table deployed earlier and one built anew."""
+        return self.sqlized_id or self.name
 
 
 def element_array(doc: Column, spec: ProductSpec = AWARD) -> Column:
@@ -140,7 +146,7 @@ def fact_projection(inter: DataFrame, columns: list[FieldColumn], spec: ProductS
     bridges = [c for c in columns if c.is_bridge and c.raw_id is not None]
     plain = [c for c in columns if not c.is_bridge and c.raw_id is not None]
     keys = [
-        concat_key("tenant_id", spec.id_column, F.lit(c.name)).alias(f"{c.name}_group_key", metadata=_meta(c.comment))
+        concat_key("tenant_id", spec.id_column, F.lit(c.key_name)).alias(f"{c.name}_group_key", metadata=_meta(c.comment))
         for c in bridges
     ]
     fields = [F.col(c.name).alias(c.name, metadata=_meta(c.comment)) for c in plain]
@@ -161,7 +167,7 @@ def bridge_rows(inter: DataFrame, column: FieldColumn, spec: ProductSpec = AWARD
     first = top_per_group(ex, [spec.id_column, "_text"], [F.col("_pos")])
     gk = f"{column.name}_group_key"
     return first.select(
-        concat_key("tenant_id", spec.id_column, F.lit(column.name)).alias(gk, metadata=_meta(column.comment)),
+        concat_key("tenant_id", spec.id_column, F.lit(column.key_name)).alias(gk, metadata=_meta(column.comment)),
         F.col("_json").alias(f"{column.name}_value"),
         concat_key("tenant_id", spec.id_column, "_text").alias(f"{spec.bridge_table(column.name)}_key"),
         F.col(spec.id_column).alias("_award_id"),

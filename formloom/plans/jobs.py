@@ -226,9 +226,7 @@ def _merge_sides(spark: SparkSession, data_dir: str, cutoff: str):
     # Run 2's merge sources: the current awards with elements of every tenant accepted in run 2.
     staged = versions.stage(parse_documents(inp.landing))
     current = versions.current_awards(staged)
-    rows = job.collect_catalog(staged)
-    dep, names = job.deployed_state()
-    plans = job.plan(rows, dep, names, {})
+    plans = job.plan_all(staged, "run-2-plan", {})
     accepted = spark.createDataFrame([(p.sqlized_tenant_id, p.schema) for p in plans if p.accepted], "sqlized_tenant_id string, tenant_schema string")
     source = current.filter(F.col("element_count") > 0).join(accepted, "sqlized_tenant_id").select("tenant_schema", "award_id")
     return target, source, current, plans

@@ -4,9 +4,9 @@ One run:
 
 1. Parse the landing rows once and stage the winning version of every award, partitioned by
    normalised tenant (one window pass over all versions, written once).
-2. Discover the field catalog from all versions (one aggregation) and collect it; it is
-   metadata, one row per tenant field, and its size is checked against ``max_catalog_rows``.
-3. Plan every tenant on the driver: reject tenants whose names cannot be used, lay out the
+2. Discover the field catalog from all versions (one aggregation) and store it, one row per
+   tenant field.
+3. Plan one tenant after another on the driver: reject tenants whose names cannot be used, lay out the
    columns (existing columns keep their deployed type; new ones are appended in name order).
 4. For each accepted tenant whose input changed, from a bounded thread pool: build the merge
    source with a row-local pivot, upsert it into the stored intermediate table, then
@@ -20,8 +20,10 @@ from __future__ import annotations
 
 import hashlib
 import threading
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +31,7 @@ from pyspark.sql import types as T
 
 from ..config import AWARD, DEPLOYED_TYPE_MAP, ProductSpec
 from ..functions.casts import spark_type
-from ..operators import fields, versions
+from ..operators import answers, fields, versions
 from ..operators.wide import FieldColumn, bridge_rows, fact_projection, long_form, merge_source, upsert
 from ..sources import landing as L
 from ..sources.warehouse import Warehouse
@@ -100,7 +102,6 @@ class ModelJob:
         deployed_columns: DataFrame,
         spec: ProductSpec = AWARD,
         workers: int = 8,
-        max_catalog_rows: int = 2_000_000,
     ):
         self.spark = spark
         self.wh = warehouse
@@ -108,7 +109,6 @@ class ModelJob:
         self.deployed_columns = deployed_columns
         self.spec = spec
         self.workers = workers
-        self.max_catalog_rows = max_catalog_rows
         self._lock = threading.Lock()
 
     # ---- staging ------------------------------------------------------------------------
@@ -136,19 +136,19 @@ class ModelJob:
             return None
         return [(f.name, type_name(f.dataType), f.metadata.get("comment")) for f in df.schema.fields]
 
-    def plan(self, catalog_rows: list, deployed_inter: dict, deployed_schema_names: set, fingerprints: dict) -> list[TenantPlan]:
+    def plan(
+        self, tenants: Iterable[str], catalog_rows: Iterable, deployed_inter: dict, deployed_schema_names: set, fingerprints: dict
+    ) -> list[TenantPlan]:
+        """One plan per tenant; ``catalog_rows`` come sorted by tenant and are read one tenant at a time."""
         spec = self.spec
         common_upper = {c.upper() for c in spec.common_names}
-        by_tenant: dict[str, list] = {}
-        for r in catalog_rows:
-            by_tenant.setdefault(r["sqlized_tenant_id"], []).append(r)
-        schema_upper = {t: f"ANALYTICS_{t.upper()}" for t in by_tenant}
+        schema_upper = {t: f"ANALYTICS_{t.upper()}" for t in tenants}
         clash: dict[str, list[str]] = {}
         for t, s in schema_upper.items():
             clash.setdefault(s.upper(), []).append(t)
         plans = []
-        for t in sorted(by_tenant):
-            rows = sorted(by_tenant[t], key=lambda r: (r["sqlized_id"].lower(), r["sqlized_id"]))
+        for t, fields_of_tenant in groupby(catalog_rows, key=lambda r: r["sqlized_tenant_id"]):
+            rows = sorted(fields_of_tenant, key=lambda r: (r["sqlized_id"].lower(), r["sqlized_id"]))
             schema = f"analytics_{t.lower()}"
             su = schema_upper[t]
             names_upper = [r["sqlized_id"].upper() for r in rows]
@@ -174,6 +174,7 @@ class ModelJob:
             if stored is not None:
                 existing = [(n, ty, c) for n, ty, c in stored if n.upper() not in common_upper]
                 p.create_table = False
+                seen = set(common_upper)
             else:
                 dep = deployed_inter.get(su, [])
                 existing = [
@@ -182,20 +183,20 @@ class ModelJob:
                     if d["column_name"].upper() not in common_upper
                 ]
                 p.create_table = len(dep) == 0
+                seen = {d["column_name"].upper() for d in dep} & common_upper
             p.create_schema = su not in deployed_schema_names and stored is None
             p.existing_count = len(common_upper) + len(existing)
             cat = {r["sqlized_id"].upper(): r for r in rows}
             cols: list[FieldColumn] = []
-            seen = set()
             for name, ty, comment in existing:
                 r = cat.get(name.upper())
                 if r is not None:
-                    cols.append(FieldColumn(name, r["id"], spark_type(ty), r["comment"], bool(r["is_bridge"])))
+                    cols.append(FieldColumn(name, r["id"], spark_type(ty), r["comment"], bool(r["is_bridge"]), r["sqlized_id"]))
                     seen.add(name.upper())
                 else:
                     cols.append(FieldColumn(name, None, spark_type(ty), comment, False))
             new = [
-                FieldColumn(r["sqlized_id"], r["id"], r["resolved_type"], r["comment"], bool(r["is_bridge"]))
+                FieldColumn(r["sqlized_id"], r["id"], r["resolved_type"], r["comment"], bool(r["is_bridge"]), r["sqlized_id"])
                 for r in rows
                 if r["sqlized_id"].upper() not in seen
             ]
@@ -208,12 +209,14 @@ class ModelJob:
         history = fields.field_history(fields.form_elements(staged, self.spec))
         return fields.with_types(fields.current_definitions(history))
 
-    def collect_catalog(self, staged: DataFrame) -> list:
+    def plan_all(self, staged: DataFrame, run_id: str, fingerprints: dict) -> list[TenantPlan]:
+        """Store the catalog, then plan every tenant from it, fetching one partition at a time."""
         cat = self.catalog(staged).select("sqlized_tenant_id", "sqlized_id", "id", "comment", "resolved_type", "is_bridge")
-        rows = cat.limit(self.max_catalog_rows + 1).collect()
-        if len(rows) > self.max_catalog_rows:
-            raise ValueError(f"field catalog exceeds {self.max_catalog_rows} rows; raise max_catalog_rows")
-        return rows
+        self.wh.replace(cat, STAGING, "catalog", run_id)
+        stored = self.wh.read(STAGING, "catalog")
+        tenants = [r[0] for r in stored.select("sqlized_tenant_id").distinct().collect()]
+        rows = stored.orderBy("sqlized_tenant_id").toLocalIterator()
+        return self.plan(tenants, rows, *self.deployed_state(), fingerprints)
 
     def deployed_state(self) -> tuple[dict, set]:
         inter = fields.deployed_inter_columns(self.deployed_columns, self.spec).orderBy("table_schema", "ordinal_position")
@@ -281,9 +284,7 @@ class ModelJob:
             .collect()
         )
         fingerprints = {r["sqlized_tenant_id"]: f"{r['n']}:{r['h']}" for r in fp}
-        catalog_rows = self.collect_catalog(staged)
-        dep, names = self.deployed_state()
-        plans = self.plan(catalog_rows, dep, names, fingerprints)
+        plans = self.plan_all(staged, run_id, fingerprints)
         previous = self._previous_fingerprints()
         todo = [
             p
@@ -296,6 +297,8 @@ class ModelJob:
             )
         ]
         self._write_reports(plans, run_id)
+        if stage_to_disk and todo:
+            self._write_cast_failures(staged, current, run_id)
         # Phase 1 upserts every changed tenant; phase 2 publishes each fact and bridge table as
         # its own task, so one tenant's many bridge tables do not queue behind each other.
         self._each([(self.process_tenant, p, current, run_id, False) for p in todo])
@@ -327,6 +330,15 @@ class ModelJob:
 
     def _write_reports(self, plans: list[TenantPlan], run_id: str) -> None:
         self.wh.replace(run_summary_frame(self.spark, plans), REPORTS, "run_summary", run_id)
+        rejected = [(p.sqlized_tenant_id, p.reject_reason) for p in plans if not p.accepted]
+        frame = self.spark.createDataFrame(rejected, "sqlized_tenant_id string, reject_reason string")
+        self.wh.replace(frame, REPORTS, "rejected_tenants", run_id)
+
+    def _write_cast_failures(self, staged: DataFrame, current: DataFrame, run_id: str) -> None:
+        """Count, per field, the current awards whose answer does not fit the field's type."""
+        typed = answers.typed_answers(answers.flatten_answers(current), self.catalog(staged))
+        failed = typed.filter("cast_failed").groupBy("sqlized_tenant_id", "column_name", "resolved_type")
+        self.wh.replace(failed.agg(F.count(F.lit(1)).alias("failed_awards")), REPORTS, "cast_failures", run_id)
 
 
 def run_summary_frame(spark: SparkSession, plans: list[TenantPlan]) -> DataFrame:
@@ -336,7 +348,7 @@ def run_summary_frame(spark: SparkSession, plans: list[TenantPlan]) -> DataFrame
             f"analytics_{p.sqlized_tenant_id.lower()}",
             p.field_count,
             p.bridge_field_count,
-            len(p.new_columns) if p.accepted else sum(1 for c in p.new_columns),
+            len(p.new_columns),
             p.create_schema,
             p.accepted,
         )
@@ -349,6 +361,9 @@ def run_summary_frame(spark: SparkSession, plans: list[TenantPlan]) -> DataFrame
     )
 
 
+_LAST_FOLDERS = "([^/]+/[^/]+/[^/]+)"
+
+
 def manifest(wh: Warehouse, spec: ProductSpec = AWARD) -> DataFrame:
     """One row per live tenant table: schema, table, row count, column count.
 
@@ -365,13 +380,13 @@ def manifest(wh: Warehouse, spec: ProductSpec = AWARD) -> DataFrame:
     tables = wh.spark.createDataFrame(listed, "tenant_schema string, table_name string, column_count int, _folder string")
     if not paths:
         return tables.select("tenant_schema", "table_name", F.lit(0).cast("bigint").alias("row_count"), "column_count")
-    # One scan of every table's files with no columns read; rows are attributed by file path.
+    # One scan of every table's files with no columns read; rows are attributed by the last folders
+    # of the file path, which do not depend on how the file system writes its root.
     files = wh.spark.read.schema("_none string").parquet(*paths).select(F.col("_metadata.file_path").alias("_file"))
     per_file = files.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
-    folder_of = F.regexp_extract(F.col("_file"), r"^(.*)/[^/]+$", 1)
+    folder_of = F.regexp_extract(F.col("_file"), _LAST_FOLDERS + "/[^/]+$", 1)
     per_folder = per_file.groupBy(folder_of.alias("_path")).agg(F.sum("_n").alias("row_count"))
-    tables = tables.withColumn("_path", F.regexp_replace(F.col("_folder"), r"^file:", ""))
-    per_folder = per_folder.withColumn("_path", F.regexp_replace(F.col("_path"), r"^file:", ""))
+    tables = tables.withColumn("_path", F.regexp_extract("_folder", _LAST_FOLDERS + "$", 1))
     counts = tables.join(per_folder, "_path", "left").select("tenant_schema", "table_name", "row_count")
     return tables.join(counts, ["tenant_schema", "table_name"], "left").select(
         "tenant_schema", "table_name", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"), "column_count"

@@ -19,6 +19,7 @@ from ..operators import history as history_ops
 from ..operators import matching
 from ..operators.profiles import json_paths
 from ..operators.wide import common_long
+from ..session import new_workspace
 from ..sources import landing as L
 from .inputs import Inputs
 
@@ -26,8 +27,16 @@ from .inputs import Inputs
 
 
 def parse_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every landing row parsed and flagged; ``reason`` says why a row is not a document."""
-    return Inputs(spark, data_dir).parsed.select(*L.PARSED_COLUMNS)
+    """Every landing row parsed and flagged; ``reason`` says why a row is not a document.
+
+    The parsed rows are written to the shared folder once; the quarantine table beside them and
+    later steps read them from there.
+    """
+    folder = new_workspace(spark, "parsed")
+    Inputs(spark, data_dir).parsed.select(*L.PARSED_COLUMNS).write.parquet(f"{folder}/documents")
+    parsed = spark.read.parquet(f"{folder}/documents")
+    L.quarantine(parsed).write.parquet(f"{folder}/quarantine")
+    return parsed
 
 
 def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -371,8 +380,7 @@ def document_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def _default_tenant(current: DataFrame) -> DataFrame:
     """The tenant with the most current awards that have elements (ties: least id), as one row."""
     counts = current.filter(F.col("element_count") > 0).groupBy("sqlized_tenant_id").count()
-    w = Window.orderBy(F.col("count").desc(), F.col("sqlized_tenant_id"))
-    return counts.withColumn("_r", F.row_number().over(w)).filter("_r = 1").select("sqlized_tenant_id")
+    return counts.orderBy(F.col("count").desc(), "sqlized_tenant_id").limit(1).select("sqlized_tenant_id")
 
 
 def _tenant_filter(current: DataFrame, tenant: str | None) -> DataFrame:
@@ -521,7 +529,7 @@ def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 def field_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, distinct values and extremes of each field's typed current values."""
     t = Inputs(spark, data_dir).typed.filter(F.col("value_json").isNotNull())
-    order = F.struct("k_decimal", "k_date", "k_boolean", "k_timestamp", "k_text")
+    order = F.struct("k_decimal", "k_date", "k_boolean", "k_timestamp", "value_json")
     canon = F.to_json(F.parse_json("value_json"))
     return t.groupBy("sqlized_tenant_id", "column_name").agg(
         F.first("resolved_type").alias("resolved_type"),

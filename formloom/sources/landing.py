@@ -35,8 +35,8 @@ def parse_documents(landing: DataFrame, spec: ProductSpec = AWARD) -> DataFrame:
         "loaded_at",
         "source_file",
         sha256_hex("raw").alias("raw_sha256"),
-        J.evaluate_once(F.try_parse_json("raw")).alias("_v"),
-    )
+    ).withColumn("_marked", J.evaluate_once(J.marked_parse("raw", "raw_sha256")))
+    parsed = parsed.withColumn("_v", J.evaluate_once(J.whole_value("_marked", "raw_sha256")))
     checked = parsed.select(
         "loaded_at",
         "source_file",
@@ -44,7 +44,7 @@ def parse_documents(landing: DataFrame, spec: ProductSpec = AWARD) -> DataFrame:
         "_v",
         J.evaluate_once(
             F.when(F.col("raw").isNull(), "null_raw")
-            .when(F.col("_v").isNull() | ~J.strict_single_value("raw"), "bad_json")
+            .when(F.col("_v").isNull(), "bad_json")
             .when(F.regexp_extract("raw", r"^[ \t\n\r]*(.)", 1) != "{", "not_object")
             .when(J.nonempty_string(J.get("_v", spec.tenant_key)).isNull(), "missing_tenant")
             .when(J.nonempty_string(J.get("_v", spec.identity_key)).isNull(), "missing_award")

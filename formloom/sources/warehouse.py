@@ -18,6 +18,7 @@ file system the cluster can reach.
 
 from __future__ import annotations
 
+import hashlib
 import json
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +41,9 @@ class Warehouse:
 
     # ---- paths ----------------------------------------------------------------------------
     def table_dir(self, schema: str, table: str) -> str:
-        return f"{self.root}/{schema}/{table}"
+        """Folder of a table; a name too long for a file system is replaced by its hash."""
+        folder = table if len(table.encode()) <= 200 else hashlib.sha256(table.encode()).hexdigest()
+        return f"{self.root}/{schema}/{folder}"
 
     def _pointer(self, schema: str, table: str) -> str:
         return f"{self.table_dir(schema, table)}/_current"
@@ -104,12 +107,13 @@ class Warehouse:
         v = self._read_pointer(pointer)
         return None if v is None else v[0]
 
-    def _read_pointer(self, pointer: str) -> tuple[str, str | None] | None:
+    def _read_pointer(self, pointer: str) -> tuple[str, str | None, str] | None:
+        """Version folder, schema and table name in a pointer file."""
         text = self._read_text(pointer)
         if text is None:
             return None
-        folder, _, schema_json = text.partition("\n")
-        return folder, (schema_json or None)
+        folder, schema_json, name = [*text.split("\n"), "", ""][:3]
+        return folder, (schema_json or None), name
 
     def exists(self, schema: str, table: str) -> bool:
         return self.version(schema, table) is not None
@@ -138,7 +142,12 @@ class Warehouse:
         writer.parquet(f"{self.table_dir(schema, table)}/{folder}")
         self._step()
         side = f"{self._pointer(schema, table)}.{run_id}"
-        self._write_text(side, folder + "\n" + df.schema.json())
+        # Only a complete side file gets the name that a later run may finish.
+        begun = f"{self.table_dir(schema, table)}/_begun.{run_id}"
+        self._write_text(begun, "\n".join([folder, df.schema.json(), table]))
+        self._step()
+        self._fs.delete(self._Path(side), False)
+        self._fs.rename(self._Path(begun), self._Path(side))
         self._fs.delete(self._Path(self._pointer(schema, table)), False)
         self._step()
         self._fs.rename(self._Path(side), self._Path(self._pointer(schema, table)))
@@ -154,13 +163,7 @@ class Warehouse:
             if not s.isDirectory() or s.getPath().getName().startswith("_"):
                 continue
             for t in self._fs.listStatus(s.getPath()):
-                if t.isDirectory() and self._fs.exists(self._Path(f"{t.getPath().toString()}/_current")):
-                    out.append((str(s.getPath().getName()), str(t.getPath().getName())))
+                pointer = self._read_pointer(f"{t.getPath().toString()}/_current") if t.isDirectory() else None
+                if pointer is not None:
+                    out.append((str(s.getPath().getName()), pointer[2] or str(t.getPath().getName())))
         return sorted(out)
-
-    def mark(self, name: str, run_id: str) -> None:
-        """Record that a step of a run finished (``_runs/<run id>/<name>``)."""
-        self._write_text(f"{self.root}/_runs/{run_id}/{name}", "done")
-
-    def marked(self, name: str, run_id: str) -> bool:
-        return self._exists(f"{self.root}/_runs/{run_id}/{name}")
