@@ -87,6 +87,10 @@ class _Tree(HTMLParser):
             if self.open[i].tag in scopes:
                 return
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Sections such as <![if x]> are comments up to the next >, as in browsers."""
+        return self.parse_bogus_comment(i)
+
     def handle_data(self, data: str) -> None:
         self.open[-1].children.append(data)
 
@@ -121,20 +125,25 @@ def _main(root: Node) -> Node | None:
     return None
 
 
-def _digests(node: Node, out: dict[int, tuple[int, int]]) -> tuple[int, int]:
-    """Hash and text length of a subtree; ``out`` gets both for it and all elements below, by identity."""
-    parts, size = [node.tag], 0
-    for child in node.children:
-        if isinstance(child, str):
-            text = WHITE.sub(" ", child).strip()
-            parts.append(text)
-            size += len(text)
-        else:
-            digest, length = _digests(child, out)
-            parts.append(f"<{digest}>")
-            size += length
-    out[id(node)] = xxhash.xxh64_intdigest("\x00".join(parts).encode("utf-8", "replace")) - (1 << 63), size
-    return out[id(node)]
+def _digests(root: Node) -> dict[int, tuple[int, int]]:
+    """Hash and text length of every subtree, by the element's identity; elements may be nested to any depth."""
+    found: dict[int, tuple[int, int]] = {}
+    order = [root]
+    for node in order:  # grows while it is read: every element comes before those inside it
+        order += [c for c in node.children if isinstance(c, Node)]
+    for node in reversed(order):
+        parts, size = [node.tag], 0
+        for child in node.children:
+            if isinstance(child, str):
+                text = WHITE.sub(" ", child).strip()
+                parts.append(text)
+                size += len(text)
+            else:
+                digest, length = found[id(child)]
+                parts.append(f"<{digest}>")
+                size += length
+        found[id(node)] = xxhash.xxh64_intdigest("\x00".join(parts).encode("utf-8", "replace")) - (1 << 63), size
+    return found
 
 
 def template_candidates(root: Node) -> Iterator[tuple[int, Node]]:
@@ -143,8 +152,7 @@ def template_candidates(root: Node) -> Iterator[tuple[int, Node]]:
     Running text inside the article is never a candidate, as articles may share passages; nor is
     an element that holds half of the article, as whole articles may have copies.
     """
-    digests: dict[int, tuple[int, int]] = {}
-    _digests(root, digests)
+    digests = _digests(root)
     main = _main(root)
     stack = [(root, False)]
     while stack:

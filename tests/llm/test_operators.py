@@ -20,7 +20,7 @@ from formloom.llm.licenses import scan_licenses
 from formloom.llm.packing import pack_documents, plan_windows
 from formloom.llm.quality import fit_quality, score_quality
 from formloom.llm.sharding import shard_documents
-from formloom.llm.simhash import fingerprint_links, near_duplicate_groups
+from formloom.llm.simhash import fingerprint_links, group_bits, near_duplicate_groups
 from formloom.llm.tables import numbered
 from formloom.llm.warc import read_warc, write_warc
 from formloom.session import new_workspace
@@ -204,6 +204,23 @@ def test_page_texts(spark):
     assert {r["text"] for r in found.collect()} == {f"Story {i}" for i in range(12)}
 
 
+def test_odd_markup_has_text(spark):
+    # Made-up markup: very deep nesting, marked sections, and tags cut off at the end.
+    pages = ["<div>" * 5000 + "deep", "<![if x]>a<![foo[ b ]]>c", "<p>d<![ x", "<p>e<a href='", "<![CDATA[f"]
+    rows = [(i, "http://h.example", html) for i, html in enumerate(pages)]
+    found = {r["page_id"]: r["text"] for r in extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert (found[0], found[1]) == ("deep", "ac")
+    assert found[2].startswith("d") and found[3].startswith("e") and len(found) == 5
+
+
+def test_correlated_bits_share_a_group():
+    bits = np.random.default_rng(5).integers(0, 2, (500, 32)).repeat(2, axis=1)  # bits 2k and 2k + 1 are equal
+    for groups in (1, 2, 4):
+        made = group_bits(500, bits.T @ bits, groups)
+        assert sorted(sum(made, [])) == list(range(64)) and {len(g) for g in made} == {64 // groups}
+        assert all(bit ^ 1 in group for group in made for bit in group)
+
+
 def test_licenses(spark):
     mit = "Permission is hereby granted"
     rows = ["Text.\nReleased under the MIT License.\nMore", "the MIT of it", None, "", mit, "licensed under  CC BY-NC 4.0"]
