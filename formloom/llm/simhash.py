@@ -1,7 +1,7 @@
 """Near-duplicate groups from SimHash fingerprints within a small bit distance.
 
-Bits that tend to be set together are spread over groups so that each group tells fingerprints
-apart.  If two fingerprints differ in at most ``d`` bits and the groups' thresholds t satisfy
+Correlated bits are put into the same group, so that the groups differ in how well they tell
+fingerprints apart.  If two fingerprints differ in at most ``d`` bits and the groups' thresholds t satisfy
 sum(t + 1) = d + 1, they differ in at most t bits within one of the groups.  The thresholds are
 unequal: they are allocated by dynamic programming on the number of rows and candidates that each
 one would cost.  Fingerprints without a partner in any group are done; the others are verified
@@ -79,15 +79,23 @@ def bit_statistics(prints: DataFrame) -> tuple[int, np.ndarray]:
 
 
 def group_bits(rows: int, joint: np.ndarray, groups: int) -> list[list[int]]:
-    """Split the bits into equal groups, each bit to the group whose bits it correlates with least."""
+    """Split the bits into equal groups of correlated bits.
+
+    A group begins with the free bit that correlates most with all others, and takes the bits that
+    correlate most with those it has.
+    """
     share = np.diag(joint) / max(rows, 1)
     spread = np.sqrt(np.clip(share * (1 - share), 1e-9, None))
     related = np.abs(joint / max(rows, 1) - np.outer(share, share)) / np.outer(spread, spread)
-    made: list[list[int]] = [[] for _ in range(groups)]
-    for bit in np.argsort(-related.sum(0), kind="stable").tolist():
-        room = [g for g in made if len(g) < -(-BITS // groups)]
-        min(room, key=lambda g: (related[bit, g].sum() if g else 0.0, len(g))).append(bit)
-    return [sorted(g) for g in made]
+    free = np.argsort(-related.sum(0), kind="stable").tolist()
+    made: list[list[int]] = []
+    for left in range(groups, 0, -1):
+        group = [free.pop(0)]
+        for _ in range(-(-(len(free) + 1) // left) - 1):
+            group.append(max(free, key=lambda bit: related[bit, group].sum()))
+            free.remove(group[-1])
+        made.append(sorted(group))
+    return made
 
 
 def allocate(rows: int, joint: np.ndarray, distance: int) -> list[tuple[list[int], int]]:
