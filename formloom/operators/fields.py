@@ -47,9 +47,11 @@ def _multi_flag(e: Column) -> Column:
     )
 
 
-def form_elements(staged: DataFrame, spec: ProductSpec = AWARD) -> DataFrame:
+def form_elements(staged: DataFrame, spec: ProductSpec = AWARD, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per object item of the elements array of every staged document row.
 
+    ``keep`` names further columns of the staged rows to carry.
+
     ``answer`` is a variant: a JSON null answer stays a variant null, a missing one is SQL NULL.
     ``id_is_string`` marks the items that can define a field.
     """
@@ -59,6 +61,7 @@ def form_elements(staged: DataFrame, spec: ProductSpec = AWARD) -> DataFrame:
         "sqlized_tenant_id",
         "award_id",
         "update_ts",
+        *keep,
         F.posexplode(J.array_items(J.get("doc", spec.elements_key))).alias("element_index", "e"),
     )
     objects = exploded.filter(J.kind("e") == "object")
@@ -68,6 +71,7 @@ def form_elements(staged: DataFrame, spec: ProductSpec = AWARD) -> DataFrame:
         "sqlized_tenant_id",
         "award_id",
         "update_ts",
+        *keep,
         F.col("element_index").cast("int").alias("element_index"),
         J.text(J.get("e", "id")).alias("id"),
         J.is_string(J.get("e", "id")).alias("id_is_string"),
@@ -79,9 +83,9 @@ def form_elements(staged: DataFrame, spec: ProductSpec = AWARD) -> DataFrame:
     )
 
 
-def field_history(elements: DataFrame) -> DataFrame:
-    """Every distinct field definition per tenant with the newest update time carrying it."""
-    defs = elements.filter(F.col("id_is_string")).groupBy(*DEFINITION).agg(F.max("update_ts").alias("max_timestamp"))
+def field_history(elements: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Every distinct field definition per tenant (and ``by``) with the newest update time carrying it."""
+    defs = elements.filter(F.col("id_is_string")).groupBy(*DEFINITION, *by).agg(F.max("update_ts").alias("max_timestamp"))
     return defs.select(
         "tenant_id",
         F.substring(F.replace("tenant_id", F.lit("-"), F.lit("_")), 1, 254).alias("sqlized_tenant_id"),
@@ -92,16 +96,18 @@ def field_history(elements: DataFrame) -> DataFrame:
         normalize_field_id("id").alias("sqlized_id"),
         "multiple_values",
         "max_timestamp",
+        *by,
     )
 
 
-def _winner_order() -> list[Column]:
+def winner_order() -> list[Column]:
+    """Definitions of one column name, the current one first."""
     return [F.col("max_timestamp").desc_nulls_last()] + [F.col(c).asc_nulls_last() for c in DEFINITION]
 
 
 def current_definitions(history: DataFrame) -> DataFrame:
     """The field catalog proper: newest definition per (normalised tenant, column name)."""
-    return top_per_group(history, ["sqlized_tenant_id", "sqlized_id"], _winner_order()).select(*CATALOG_COLUMNS)
+    return top_per_group(history, ["sqlized_tenant_id", "sqlized_id"], winner_order()).select(*CATALOG_COLUMNS)
 
 
 def latest_definition(history: DataFrame) -> DataFrame:

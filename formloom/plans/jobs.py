@@ -17,6 +17,7 @@ from ..sources.warehouse import RunInterrupted, Warehouse
 from ..session import new_workspace
 from .inputs import Inputs
 from .model import REPORTS, STAGING, ModelJob, RunResult, manifest, tables_long, type_name
+from .replay import replay_months
 
 DEFAULT_CUTOFF = "2026-01-01T00:00:00Z"
 
@@ -285,20 +286,10 @@ def dynamic_model_restart(spark: SparkSession, data_dir: str, stop_after: int |
 
 
 def replay_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One run per calendar month of load time, in order; intermediate tables at the end."""
+    """The intermediate tables that one run per calendar month of load time leaves."""
     inp = Inputs(spark, data_dir)
-    job = _job(spark, inp, workers=8)
-    month = F.date_trunc("month", F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("loaded_at").cast("timestamp_ntz")))
-    months = [r[0] for r in inp.landing.select(month.alias("m")).distinct().orderBy("m").collect()]
-    last = len(months) - 1
-    for i, m in enumerate(months):
-        end = F.add_months(F.lit(m).cast("timestamp_ntz"), 1)
-        upto = inp.landing.filter(
-            F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("loaded_at").cast("timestamp_ntz")) < end
-        )
-        # Fact and bridge tables are functions of the intermediate tables, so the replay
-        # republishes them once, after the last month.
-        job.run(upto, f"month-{i:04d}", stage_to_disk=False, publish=i == last)
+    job = _job(spark, inp)
+    replay_months(job, inp.landing)
     return tables_long(job.wh, AWARD.inter_table)
 
 

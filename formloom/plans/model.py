@@ -83,6 +83,17 @@ class TenantPlan:
         return [c for c in self.catalog_columns if c.is_bridge]
 
 
+def reject_reason(schema_upper: str, names_upper: list[str], common_upper: set[str], schema_shared: bool) -> str | None:
+    """Why a tenant's tables cannot be built, or None; names are in upper case."""
+    if not schema_upper.replace("_", "a").isalnum() or not schema_upper.isascii():
+        return "invalid_schema_name"
+    if len(set(names_upper)) < len(names_upper):
+        return "case_only_column_clash"
+    if common_upper & set(names_upper):
+        return "common_column_clash"
+    return "schema_name_clash" if schema_shared else None
+
+
 @dataclass
 class RunResult:
     run_id: str
@@ -114,6 +125,13 @@ class ModelJob:
     # ---- staging ------------------------------------------------------------------------
     def stage(self, landing: DataFrame, run_id: str) -> tuple[DataFrame, DataFrame]:
         """Stage valid versions and the current version of each award; quarantine bad rows."""
+        staged = self.stage_documents(landing, run_id)
+        current = versions.current_awards(staged)
+        self.wh.replace(current, STAGING, "current", run_id, partition_by=["sqlized_tenant_id"])
+        return staged, self.wh.read(STAGING, "current")
+
+    def stage_documents(self, landing: DataFrame, run_id: str) -> DataFrame:
+        """Stage valid versions and quarantine bad rows."""
         # Both outputs come from one parse; the persisted rows are recomputed from the landing
         # files if an executor holding them is lost.
         parsed = L.parse_documents(landing, self.spec).persist()
@@ -123,10 +141,7 @@ class ModelJob:
             self.wh.replace(staged, STAGING, "documents", run_id, partition_by=["sqlized_tenant_id"])
         finally:
             parsed.unpersist()
-        staged = self.wh.read(STAGING, "documents")
-        current = versions.current_awards(staged)
-        self.wh.replace(current, STAGING, "current", run_id, partition_by=["sqlized_tenant_id"])
-        return staged, self.wh.read(STAGING, "current")
+        return self.wh.read(STAGING, "documents")
 
     # ---- planning -----------------------------------------------------------------------
     def _existing(self, schema: str) -> list[tuple[str, str, str | None]] | None:
@@ -152,15 +167,7 @@ class ModelJob:
             schema = f"analytics_{t.lower()}"
             su = schema_upper[t]
             names_upper = [r["sqlized_id"].upper() for r in rows]
-            reason = None
-            if not su.replace("_", "a").isalnum() or not su.isascii():
-                reason = "invalid_schema_name"
-            elif len(set(names_upper)) < len(names_upper):
-                reason = "case_only_column_clash"
-            elif common_upper & set(names_upper):
-                reason = "common_column_clash"
-            elif len(clash[su.upper()]) > 1:
-                reason = "schema_name_clash"
+            reason = reject_reason(su, names_upper, common_upper, len(clash[su.upper()]) > 1)
             p = TenantPlan(
                 sqlized_tenant_id=t,
                 schema=schema,
@@ -227,17 +234,16 @@ class ModelJob:
         return dep, names
 
     # ---- one tenant ---------------------------------------------------------------------
-    def process_tenant(self, p: TenantPlan, current: DataFrame, run_id: str, publish: bool = True) -> None:
+    def process_tenant(self, p: TenantPlan, current: DataFrame, run_id: str) -> None:
         spec = self.spec
         cur = current.filter(F.col("sqlized_tenant_id") == F.lit(p.sqlized_tenant_id))
         source = merge_source(cur, p.catalog_columns, spec)
         target = self.wh.read(p.schema, spec.inter_table)
         merged = upsert(target, source, p.columns, spec)
         self.wh.replace(merged, p.schema, spec.inter_table, run_id)
-        if publish:
-            self.publish(p, run_id)
 
-    def _each(self, tasks: list[tuple]) -> None:
+    def each(self, tasks: list[tuple]) -> None:
+        """Call every (function, *arguments) from the job's thread pool."""
         if self.workers <= 1:
             for fn, *args in tasks:
                 fn(*args)
@@ -253,31 +259,23 @@ class ModelJob:
         rows = bridge_rows(inter, b, self.spec).drop("_award_id")
         self.wh.replace(rows, p.schema, self.spec.bridge_table(b.name), run_id)
 
-    def publish(self, p: TenantPlan, run_id: str) -> None:
-        """Rebuild a tenant's fact table and bridge tables from its intermediate table."""
-        spec = self.spec
-        inter = self.wh.read(p.schema, spec.inter_table)
-        self.wh.replace(fact_projection(inter, p.columns, spec), p.schema, spec.fact_table, run_id)
-        for b in p.bridges:
-            rows = bridge_rows(inter, b, spec).drop("_award_id")
-            self.wh.replace(rows, p.schema, spec.bridge_table(b.name), run_id)
+    def publish_all(self, plans: list[TenantPlan], run_id: str) -> None:
+        """Rebuild tenants' fact and bridge tables from their intermediate tables, one task for each table."""
+        tasks = []
+        for p in plans:
+            inter = self.wh.read(p.schema, self.spec.inter_table)
+            tasks.append((self.publish_fact, p, inter, run_id))
+            tasks.extend((self.publish_bridge, p, inter, b, run_id) for b in p.bridges)
+        self.each(tasks)
 
     # ---- the run ------------------------------------------------------------------------
-    def run(
-        self, landing: DataFrame, run_id: str, only_changed: bool = True, stage_to_disk: bool = True, publish: bool = True
-    ) -> RunResult:
+    def run(self, landing: DataFrame, run_id: str, only_changed: bool = True) -> RunResult:
         """One modelling run over ``landing``.
 
         ``only_changed`` skips tenants whose input rows and column layout match the previous
-        run, so an unchanged rerun writes nothing.  ``stage_to_disk=False`` keeps the staging
-        steps lazy (for many small consecutive runs); ``publish=False`` upserts intermediate
-        tables only, leaving fact and bridge tables to a later run.
+        run, so an unchanged rerun writes nothing.
         """
-        if stage_to_disk:
-            staged, current = self.stage(landing, run_id)
-        else:
-            staged = versions.stage(L.parse_documents(landing, self.spec), self.spec)
-            current = versions.current_awards(staged)
+        staged, current = self.stage(landing, run_id)
         fp = (
             staged.groupBy("sqlized_tenant_id")
             .agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("raw_sha256").cast("decimal(38,0)")).alias("h"))
@@ -297,18 +295,12 @@ class ModelJob:
             )
         ]
         self._write_reports(plans, run_id)
-        if stage_to_disk and todo:
+        if todo:
             self._write_cast_failures(staged, current, run_id)
         # Phase 1 upserts every changed tenant; phase 2 publishes each fact and bridge table as
         # its own task, so one tenant's many bridge tables do not queue behind each other.
-        self._each([(self.process_tenant, p, current, run_id, False) for p in todo])
-        if publish:
-            tasks = []
-            for p in todo:
-                inter = self.wh.read(p.schema, self.spec.inter_table)
-                tasks.append((self.publish_fact, p, inter, run_id))
-                tasks.extend((self.publish_bridge, p, inter, b, run_id) for b in p.bridges)
-            self._each(tasks)
+        self.each([(self.process_tenant, p, current, run_id) for p in todo])
+        self.publish_all(todo, run_id)
         self._write_state(plans, run_id)
         return RunResult(run_id, plans, [p.sqlized_tenant_id for p in todo], self.wh)
 
