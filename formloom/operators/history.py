@@ -1,36 +1,66 @@
 """Version history of awards: ranks, consecutive-version differences, validity intervals.
 
-Versions of an award are its distinct raw texts (deliveries folded by a partially aggregated
-``groupBy`` on the SHA-256), ordered by the version ranking, least first.  Consecutive
-versions are paired with ``lag``/``lead`` over a window per award.
+Versions of an award are its distinct raw texts, ordered by the version ranking, least first.
+One award id may hold a large share of all versions, so no task gets a whole award.  All versions
+are sorted over ranges of (award, ranking) and stored; each range is a *chunk*.  Windows run inside
+the chunks of an award, and what a chunk needs from those before or after it is one summary row each.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import AWARD, ProductSpec
 from ..functions import json as J
 from ..functions.arrays import array_difference
-from .versions import distinct_versions, rank_asc
+from ..session import stored
+from .versions import distinct_versions, rank_asc, rank_desc
+from .wide import element_array
+
+
+def in_chunks(versions: DataFrame, chunks: int | None = None) -> DataFrame:
+    """``versions`` with ``_chunk``: ranges of the order by award and ranking, stored once.
+
+    Without ``chunks``, their number follows the session's shuffle partitions and the data's size.
+    """
+    order = [F.asc("award_id"), *rank_asc()]
+    ranged = versions.repartitionByRange(chunks, *order) if chunks else versions.repartitionByRange(*order)
+    return stored(ranged.withColumn("_chunk", F.spark_partition_id()), "versions")
 
 
-def _by_award() -> Window:
-    return Window.partitionBy("award_id").orderBy(*rank_asc())
+def _from_other_chunks(rows: DataFrame, summary: Column, combine: Callable[[str], Column], later: bool = False) -> DataFrame:
+    """``rows`` with ``_carried``: the ``summary`` of each earlier (or later) chunk of the award, combined."""
+    nearest_last = F.desc("_chunk") if later else F.asc("_chunk")
+    others = Window.partitionBy("award_id").orderBy(nearest_last).rowsBetween(Window.unboundedPreceding, -1)
+    chunks = rows.groupBy("award_id", "_chunk").agg(summary.alias("_summary"))
+    carried = chunks.withColumn("_carried", combine("_summary").over(others)).where("_carried IS NOT NULL").drop("_summary")
+    return rows.join(carried, ["award_id", "_chunk"], "left")
 
 
-def ranked_versions(staged: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Distinct versions with ``rank`` (1 = least) and ``is_latest``."""
-    v = distinct_versions(staged, keep)
-    ranked = v.withColumn("rank", F.row_number().over(_by_award()).cast("int"))
-    n = ranked.groupBy("award_id").agg(F.max("rank").alias("_n"))
-    return ranked.join(n, "award_id").withColumn("is_latest", F.col("rank") == F.col("_n")).drop("_n")
+def _inside(later: bool = False) -> Window:
+    return Window.partitionBy("award_id", "_chunk").orderBy(*(rank_desc() if later else rank_asc()))
 
 
-def version_history(staged: DataFrame) -> DataFrame:
-    """One row per distinct raw text with deliveries, load-time range, rank and latest flag."""
-    return ranked_versions(staged).select(
+def with_neighbour(rows: DataFrame, columns: list[str], name: str, later: bool = False) -> DataFrame:
+    """``rows`` with the struct ``name``: ``columns`` of the version before (or after), NULL if there is none."""
+    value = F.struct(*columns)
+    place = F.struct("version", "update_ts", "raw_sha256", value.alias("value"))
+    edge = (F.min(place) if later else F.max(place))["value"]
+    return (
+        _from_other_chunks(rows, edge, F.last, later)
+        .withColumn(name, F.coalesce(F.lag(value).over(_inside(later)), F.col("_carried")))
+        .drop("_carried")
+    )
+
+
+def version_history(staged: DataFrame, chunks: int | None = None) -> DataFrame:
+    """One row per distinct raw text with deliveries, load-time range, rank (1 = least) and latest flag."""
+    rows = with_neighbour(in_chunks(distinct_versions(staged), chunks), ["raw_sha256"], "_next", later=True)
+    rows = _from_other_chunks(rows, F.count(F.lit(1)), F.sum)
+    return rows.select(
         "raw_sha256",
         "award_id",
         "tenant_id",
@@ -40,129 +70,101 @@ def version_history(staged: DataFrame) -> DataFrame:
         F.col("deliveries").cast("bigint").alias("deliveries"),
         "first_loaded",
         "last_loaded",
-        "rank",
-        "is_latest",
+        (F.row_number().over(_inside()) + F.coalesce("_carried", F.lit(0))).cast("int").alias("rank"),
+        F.col("_next").isNull().alias("is_latest"),
     )
 
 
-def _ids(doc, spec: ProductSpec) -> F.Column:
-    items = F.coalesce(J.array_items(J.get(doc, spec.elements_key)), F.array().cast("array<variant>"))
-    objects = F.filter(items, lambda e: F.schema_of_variant(e).startswith("OBJECT"))
-    ids = F.transform(objects, lambda e: J.string_only(F.variant_get(e, "$.id", "variant")))
-    return F.filter(ids, lambda x: x.isNotNull())
-
-
-def field_set_changes(staged: DataFrame, spec: ProductSpec = AWARD) -> DataFrame:
+def field_set_changes(staged: DataFrame, spec: ProductSpec = AWARD, chunks: int | None = None) -> DataFrame:
     """Ids gained and lost between consecutive versions, order and repeats kept."""
-    v = distinct_versions(staged, keep=["doc"]).select("award_id", "raw_sha256", "version", "update_ts", _ids(F.col("doc"), spec).alias("ids"))
-    w = v.withColumn("prev_raw_sha256", F.lag("raw_sha256").over(_by_award())).withColumn("_prev_ids", F.lag("ids").over(_by_award()))
-    return w.filter(F.col("prev_raw_sha256").isNotNull()).select(
+    ids = F.filter(F.transform(element_array(F.col("doc"), spec), lambda e: e["id"]), lambda x: x.isNotNull())
+    listed = staged.withColumn("ids", F.coalesce(ids, F.array().cast("array<string>")))
+    rows = in_chunks(distinct_versions(listed, keep=["ids"]), chunks)
+    return with_neighbour(rows, ["raw_sha256", "ids"], "_prev").filter("_prev IS NOT NULL").select(
         "award_id",
         "raw_sha256",
-        "prev_raw_sha256",
+        F.col("_prev.raw_sha256").alias("prev_raw_sha256"),
         "version",
-        array_difference("_prev_ids", "ids").alias("gained"),
-        array_difference("ids", "_prev_ids").alias("lost"),
+        array_difference("_prev.ids", "ids").alias("gained"),
+        array_difference("ids", "_prev.ids").alias("lost"),
     )
 
 
-def answer_changes(staged: DataFrame, spec: ProductSpec = AWARD) -> DataFrame:
-    """Every id whose answer differs from the previous version's, compared as JSON values."""
-    v = distinct_versions(staged, keep=["doc"])
-    items = J.array_items(J.get("doc", spec.elements_key))
-    ex = v.select("award_id", "raw_sha256", "version", "update_ts", F.explode(items).alias("e")).filter(
-        J.kind("e") == "object"
-    )
-    vals = ex.select(
-        "award_id",
-        "raw_sha256",
-        J.string_only(J.get("e", "id")).alias("form_id"),
-        F.when(J.get("e", "answer").isNotNull() & ~F.is_variant_null(J.get("e", "answer")), F.to_json(J.get("e", "answer"))).alias("_j"),
-    ).filter(F.col("form_id").isNotNull())
-    per = vals.groupBy("award_id", "raw_sha256", "form_id").agg(F.max("_j").alias("value"))
-    order = v.select("award_id", "raw_sha256", "version", "update_ts").withColumn(
-        "prev_raw_sha256", F.lag("raw_sha256").over(_by_award())
-    )
-    pairs = order.filter(F.col("prev_raw_sha256").isNotNull())
-    cur = per.select("award_id", "raw_sha256", "form_id", F.col("value").alias("new_json"))
-    prev = per.select("award_id", F.col("raw_sha256").alias("prev_raw_sha256"), "form_id", F.col("value").alias("old_json"))
-    new_side = pairs.join(cur, ["award_id", "raw_sha256"])
-    old_side = pairs.join(prev, ["award_id", "prev_raw_sha256"])
-    # The update time may be NULL, so it is carried along and not a join key.
-    keys = ["award_id", "raw_sha256", "prev_raw_sha256", "form_id"]
-    both = (
-        new_side.select(*keys, "new_json", F.col("update_ts").alias("_new_ts"))
-        .join(old_side.select(*keys, "old_json", F.col("update_ts").alias("_old_ts")), keys, "full_outer")
-        .withColumn("update_ts", F.coalesce("_new_ts", "_old_ts"))
-    )
+def _answer_texts(doc: Column, spec: ProductSpec) -> Column:
+    """Answers of a document as array<struct<id, value>>; value is JSON text, NULL for a JSON null."""
+
+    def answer(element: Column) -> Column:
+        value = F.when(~F.is_variant_null(element["answer"]), F.to_json(element["answer"]))
+        return F.struct(element["id"].alias("id"), value.alias("value"))
+
+    answers = F.transform(F.filter(element_array(doc, spec), lambda e: e["id"].isNotNull()), answer)
+    return F.coalesce(answers, F.array().cast("array<struct<id:string,value:string>>"))
+
+
+def answer_changes(staged: DataFrame, spec: ProductSpec = AWARD, chunks: int | None = None) -> DataFrame:
+    """Every id whose answer differs from the previous version's, compared as JSON values.
+
+    Of an id that occurs twice in a document, the greatest answer counts.
+    """
+    answered = staged.withColumn("answers", F.sort_array(_answer_texts(F.col("doc"), spec)))
+    last_of_id = F.filter("answers", lambda a, i: ~F.get("answers", i + 1)["id"].eqNullSafe(a["id"]))
+    folded = distinct_versions(answered, keep=["answers"]).withColumn("answers", last_of_id)
+    pairs = with_neighbour(in_chunks(folded, chunks), ["answers"], "_prev").filter("_prev IS NOT NULL")
+    old, new = F.col("_prev.answers"), F.col("answers")
+    changed = pairs.select("award_id", "raw_sha256", "update_ts", F.array_except(old, new).alias("o"), F.array_except(new, old).alias("n"))
+    ids = F.array_union(F.transform("o", lambda a: a["id"]), F.transform("n", lambda a: a["id"]))
+
+    def answer_of(answers: str) -> Column:
+        return F.get(F.filter(answers, lambda a: a["id"] == F.col("form_id")), F.lit(0))["value"]
+
+    both = changed.withColumn("form_id", F.explode(ids)).withColumns({"old_json": answer_of("o"), "new_json": answer_of("n")})
     # Object keys are sorted by the JSON writer, so equal JSON values have equal text.
     return both.filter(~F.col("old_json").eqNullSafe(F.col("new_json"))).select(
         "award_id", "raw_sha256", "form_id", "update_ts", "old_json", "new_json"
     )
 
 
-def _status_versions(staged: DataFrame) -> DataFrame:
-    v = distinct_versions(staged, keep=["doc"])
-    return v.select(
-        "award_id",
-        "raw_sha256",
-        "tenant_id",
-        "sqlized_tenant_id",
-        "version",
-        "update_ts",
-        J.text(J.get("doc", "statusKey")).alias("status_key"),
-        J.text(J.get("doc", "reviewStatus")).alias("review_status"),
-    )
+def _status_versions(staged: DataFrame, spec: ProductSpec, chunks: int | None) -> DataFrame:
+    """Distinct versions in chunks, with their status columns."""
+    status = {c.name: J.text(J.get("doc", c.key)) for c in spec.common if c.name in ("status_key", "review_status")}
+    return in_chunks(distinct_versions(staged.withColumns(status), keep=list(status)), chunks)
 
 
-def header_history(staged: DataFrame) -> DataFrame:
+def header_history(staged: DataFrame, spec: ProductSpec = AWARD, chunks: int | None = None) -> DataFrame:
     """One row per version with its validity interval and current flag (slowly changing)."""
-    v = _status_versions(staged)
-    w = v.withColumn("valid_to", F.lead("update_ts").over(_by_award())).withColumn(
-        "_next", F.lead("raw_sha256").over(_by_award())
-    )
-    return w.select(
+    return with_neighbour(_status_versions(staged, spec, chunks), ["update_ts"], "_next", later=True).select(
         "award_id",
         "raw_sha256",
         "tenant_id",
         "sqlized_tenant_id",
         "version",
         F.col("update_ts").alias("valid_from"),
-        "valid_to",
+        F.col("_next.update_ts").alias("valid_to"),
         F.col("_next").isNull().alias("is_current"),
         "status_key",
         "review_status",
     )
 
 
-def status_transitions(staged: DataFrame) -> DataFrame:
+def status_transitions(staged: DataFrame, spec: ProductSpec = AWARD, chunks: int | None = None) -> DataFrame:
     """Counts of status changes between consecutive versions, per tenant of the later one."""
-    h = _status_versions(staged).withColumn("from_status", F.lag("status_key").over(_by_award())).withColumn(
-        "_has_prev", F.lag("raw_sha256").over(_by_award()).isNotNull()
-    )
-    t = h.filter(F.col("_has_prev") & ~F.col("from_status").eqNullSafe(F.col("status_key")))
-    return t.groupBy("sqlized_tenant_id", "from_status", F.col("status_key").alias("to_status")).agg(
+    pairs = with_neighbour(_status_versions(staged, spec, chunks), ["status_key"], "_prev").filter("_prev IS NOT NULL")
+    changed = pairs.withColumn("from_status", F.col("_prev.status_key")).filter(~F.col("from_status").eqNullSafe(F.col("status_key")))
+    return changed.groupBy("sqlized_tenant_id", "from_status", F.col("status_key").alias("to_status")).agg(
         F.count(F.lit(1)).alias("transitions")
     )
 
 
-def late_arrivals(staged: DataFrame) -> DataFrame:
+def late_arrivals(staged: DataFrame, chunks: int | None = None) -> DataFrame:
     """Versions loaded after a higher-ranked version of the same award had been loaded."""
-    d = staged.select("award_id", "raw_sha256", "loaded_at", "version", "update_ts").distinct()
-    # Earliest load among strictly higher-ranked rows: a running minimum from the top rank down.
-    # Rows of one raw text share a rank, so the frame ends before the current rank group.
-    ranks = (
-        d.select("award_id", "raw_sha256", "version", "update_ts")
-        .distinct()
-        .withColumn("_r", F.row_number().over(_by_award()))
-    )
-    first = d.groupBy("award_id", "raw_sha256").agg(F.min("loaded_at").alias("_first"))
-    r = ranks.join(first, ["award_id", "raw_sha256"])
-    above = Window.partitionBy("award_id").orderBy(F.col("_r").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    r = r.withColumn("newer_loaded_at", F.min("_first").over(above))
-    j = d.join(r.select("award_id", "raw_sha256", "newer_loaded_at"), ["award_id", "raw_sha256"])
-    late = j.filter(F.col("newer_loaded_at") < F.col("loaded_at"))
-    return late.select(
+    loads = stored(staged.select("award_id", "raw_sha256", "version", "update_ts", "loaded_at").distinct(), "loads")
+    folded = loads.groupBy("award_id", "raw_sha256", "version", "update_ts").agg(F.min("loaded_at").alias("first_loaded"))
+    # Earliest load among higher-ranked versions: a running minimum from the top rank down.
+    rows = _from_other_chunks(in_chunks(folded, chunks), F.min("first_loaded"), F.min, later=True)
+    above = _inside(later=True).rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("newer_loaded_at", F.least(F.min("first_loaded").over(above), F.col("_carried")))
+    newer = rows.select("raw_sha256", "newer_loaded_at").filter("newer_loaded_at IS NOT NULL")
+    return loads.join(newer, "raw_sha256").filter("newer_loaded_at < loaded_at").select(
         "award_id",
         "raw_sha256",
         "loaded_at",

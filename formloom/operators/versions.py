@@ -70,37 +70,34 @@ def top_per_group(df: DataFrame, keys: list[str], order: list[Column]) -> DataFr
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
-def latest_version(staged: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def latest_version(staged: DataFrame) -> DataFrame:
     """One row per award: its winning version, plus how many valid rows the award has.
 
-    ``keep`` names further staged columns of the winning row to carry (``doc`` for example).
+    Structs compare column by column with NULL lowest, which is the version ranking.
     """
-    extra = [c for c in (keep or []) if c not in ("award_id", "tenant_id", "version", "update_ts", "raw_sha256")]
-    cols = ["award_id", "tenant_id", "version", "update_ts", "raw_sha256", *extra]
-    winners = top_per_group(staged.select(*cols), ["award_id"], rank_desc())
-    seen = staged.groupBy("award_id").agg(F.count(F.lit(1)).alias("versions_seen"))
-    return winners.join(seen, "award_id").select(
-        "award_id", "tenant_id", "version", "update_ts", "raw_sha256", "versions_seen", *extra
-    )
+    best = F.max(F.struct("version", "update_ts", "raw_sha256", "tenant_id")).alias("_best")
+    found = staged.groupBy("award_id").agg(best, F.count(F.lit(1)).alias("versions_seen"))
+    return found.select("award_id", "_best.tenant_id", "_best.version", "_best.update_ts", "_best.raw_sha256", "versions_seen")
 
 
 def current_awards(staged: DataFrame) -> DataFrame:
     """Winning rows with their tenant, element count and document, for per-award work."""
-    return latest_version(staged, keep=["sqlized_tenant_id", "element_count", "doc"])
+    columns = ["award_id", "tenant_id", "version", "update_ts", "raw_sha256", "sqlized_tenant_id", "element_count", "doc"]
+    return top_per_group(staged.select(*columns), ["award_id"], rank_desc())
 
 
 def distinct_versions(staged: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """One row per distinct raw text, deliveries folded together.
+    """One row per distinct raw text, deliveries folded together in one aggregation.
 
-    Adds ``deliveries``, ``first_loaded``, ``last_loaded`` and ``files``; ``keep`` names
-    further staged columns to carry (all rows of one raw text agree on them).
+    Adds ``deliveries``, ``first_loaded`` and ``last_loaded``; ``keep`` names further columns to
+    carry (all rows of one raw text agree on them).
     """
-    extra = [c for c in (keep or []) if c not in ("raw_sha256", "award_id", "tenant_id", "version", "update_ts")]
-    cols = ["raw_sha256", "award_id", "tenant_id", "sqlized_tenant_id", "version", "update_ts", *extra]
-    one = top_per_group(staged.select(*dict.fromkeys(cols)), ["raw_sha256"], [F.col("award_id")])
-    stats = staged.groupBy("raw_sha256").agg(
+    carried = ["award_id", "tenant_id", "sqlized_tenant_id", "version", "update_ts"]
+    carried += [c for c in (keep or []) if c not in carried]
+    folded = staged.groupBy("raw_sha256").agg(
+        F.first(F.struct(*carried)).alias("_row"),
         F.count(F.lit(1)).alias("deliveries"),
         F.min("loaded_at").alias("first_loaded"),
         F.max("loaded_at").alias("last_loaded"),
     )
-    return one.join(stats, "raw_sha256")
+    return folded.select("raw_sha256", "_row.*", "deliveries", "first_loaded", "last_loaded")

@@ -313,17 +313,12 @@ def type_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "sqlized_tenant_id", "sqlized_id", F.col("resolved_type").alias("current_type"),
         F.upper("tenant_schema").alias("_schema"), F.upper("sqlized_id").alias("_col"),
     )
-    drift = fields.schema_drift(inp.catalog, inp.deployed_columns).select(
-        F.col("tenant_schema").alias("_schema"), F.col("column_name").alias("_col"), "deployed_type", "status"
+    deployed = fields.schema_drift(inp.catalog, inp.deployed_columns).where("deployed_type IS NOT NULL").select(
+        F.col("tenant_schema").alias("_schema"), F.col("column_name").alias("_col"), "deployed_type"
     )
-    j = types.join(cat, ["sqlized_tenant_id", "sqlized_id"]).join(drift, ["_schema", "_col"], "left")
-    j = j.groupBy("sqlized_tenant_id", "sqlized_id").agg(
-        F.first("types").alias("types"),
-        F.first("current_type").alias("current_type"),
-        F.max("deployed_type").alias("deployed_type"),
-        F.bool_or(F.col("status") == "type_mismatch").alias("_mismatch"),
-    )
-    return j.filter((F.size("types") > 1) | F.coalesce("_mismatch", F.lit(False))).select(
+    j = types.join(cat, ["sqlized_tenant_id", "sqlized_id"]).join(deployed.distinct(), ["_schema", "_col"], "left")
+    # Tenants whose ids differ only in case share the listed columns; each field is compared by its own type.
+    return j.filter((F.size("types") > 1) | (F.col("deployed_type") != F.col("current_type"))).select(
         "sqlized_tenant_id", "sqlized_id", "types", "current_type", "deployed_type"
     )
 

@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from conftest import landing_frame
-from formloom.operators.versions import latest_version, stage
+from formloom.operators.versions import current_awards, latest_version, stage
 from formloom.sources.landing import parse_documents
 
 
@@ -88,11 +88,13 @@ def test_latest_version_matches_brute_force(spark):
         assert got[a]["versions_seen"] == n
 
 
-def test_latest_version_plans_partial_group_limit(spark):
+def test_latest_version_reads_once_and_reduces_before_the_shuffle(spark):
     docs = ['{"tenantId":"t","awardId":"a","modificationNumber":1}']
     staged = stage(parse_documents(landing_frame(spark, docs)))
     plan = latest_version(staged)._jdf.queryExecution().executedPlan().toString()
-    assert "WindowGroupLimit" in plan
+    assert "partial_max" in plan and plan.count("parseJson") == 1
+    current = current_awards(staged)._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in current and current.count("parseJson") == 1
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
 
 
