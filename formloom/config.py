@@ -7,7 +7,7 @@ they decide column names, column types and which fields become bridge tables.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 # Declared form type -> column type.  Keys are compared case-sensitively; any other type,
 # NULL included, falls back to "string".
@@ -143,6 +143,15 @@ class ProductSpec:
         types = {"text": "string", "sha256": "string", "variant": "variant", "timestamp": "timestamp_ntz"}
         return {c.name: types[c.kind] for c in self.common}
 
+    @property
+    def staging(self) -> str:
+        """Folder of the job's staged documents, which each family keeps for itself."""
+        return f"_staging_{self.name}"
+
+    @property
+    def reports(self) -> str:
+        return f"_reports_{self.name}"
+
     @property
     def inter_table(self) -> str:
         return f"inter_fact_{self.name}"
@@ -156,3 +165,12 @@ class ProductSpec:
 
 
 AWARD = ProductSpec()
+
+
+def product_like_awards(name: str) -> ProductSpec:
+    """A document family laid out like the awards, with ``name`` for 'award' in its keys, columns and tables."""
+    common = tuple(HeaderColumn(c.name.replace("award", name), c.key.replace("award", name), c.kind) for c in AWARD.common)
+    return replace(AWARD, name=name, identity_key=f"{name}Id", common=common)
+
+
+PROPOSAL = product_like_awards("proposal")

@@ -9,9 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A JSON string literal; written in the unrolled-loop form with possessive quantifiers so the
-# regex engine never recurses, however long the string is.
-
 # updateDate-style text: date, 'T' or one space, time, optional fraction, optional offset.
 _ISO_TS = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
 _DECIMAL_TEXT = r"^-?\d+(\.\d+)?$"

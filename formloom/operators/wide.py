@@ -60,24 +60,19 @@ def field_value(elements: Column, raw_id: str, type_name: str) -> Column:
     return F.array_max(F.transform(matching, lambda e: cast_value(e["answer"], t)))
 
 
-def field_failures(elements: Column, raw_id: str, type_name: str) -> Column:
-    """Number of answers for ``raw_id`` that are present but do not fit ``type_name``."""
-    matching = F.filter(elements, lambda e: e["id"] == F.lit(raw_id))
-    t = spark_type(type_name)
-    bad = F.filter(
-        matching,
-        lambda e: e["answer"].isNotNull() & ~F.is_variant_null(e["answer"]) & cast_value(e["answer"], t).isNull(),
-    )
-    return F.size(bad)
-
-
 def _meta(comment: str | None) -> dict:
     return {"comment": comment} if comment is not None else {}
 
 
-def merge_source(current: DataFrame, columns: list[FieldColumn], spec: ProductSpec = AWARD) -> DataFrame:
-    """One wide row per current award with elements: common columns, then one per field."""
-    src = current.filter(F.col("element_count") > 0).select("doc", element_array(F.col("doc"), spec).alias("_e"))
+def merge_source(
+    current: DataFrame, columns: list[FieldColumn], spec: ProductSpec = AWARD, empty_forms: bool = False
+) -> DataFrame:
+    """One wide row per current award with elements: common columns, then one per field.
+
+    With ``empty_forms``, awards without elements are taken too, with NULL in every field.
+    """
+    taken = current if empty_forms else current.filter(F.col("element_count") > 0)
+    src = taken.select("doc", element_array(F.col("doc"), spec).alias("_e"))
     dyn = [
         field_value(F.col("_e"), c.raw_id, c.type).cast(spark_type(c.type)).alias(c.name, metadata=_meta(c.comment))
         if c.raw_id is not None
@@ -88,24 +83,6 @@ def merge_source(current: DataFrame, columns: list[FieldColumn], spec: ProductSp
     return wide.filter(F.col(spec.id_column).isNotNull())
 
 
-def cast_failure_counts(current: DataFrame, columns: list[FieldColumn], spec: ProductSpec = AWARD) -> DataFrame:
-    """Per field: awards with at least one answer that does not fit the field's type (long form)."""
-    src = current.filter(F.col("element_count") > 0).select(element_array(F.col("doc"), spec).alias("_e"))
-    checks = [
-        F.struct(F.lit(c.name).alias("column_name"), (field_failures(F.col("_e"), c.raw_id, c.type) > 0).alias("failed"))
-        for c in columns
-        if c.raw_id is not None and spark_type(c.type) != "variant" and spark_type(c.type) != "string"
-    ]
-    if not checks:
-        return src.sparkSession.createDataFrame([], "column_name string, failed_awards bigint")
-    return (
-        src.select(F.explode(F.array(*checks)).alias("c"))
-        .groupBy("c.column_name")
-        .agg(F.count(F.when(F.col("c.failed"), 1)).alias("failed_awards"))
-        .filter(F.col("failed_awards") > 0)
-    )
-
-
 def upsert(target: DataFrame | None, source: DataFrame, columns: list[FieldColumn], spec: ProductSpec = AWARD) -> DataFrame:
     """Merge ``source`` into ``target`` by award id.
 
@@ -140,13 +117,27 @@ def _typed(v: Column, t: str, name: str, meta: dict) -> Column:
     return v.cast(t).alias(name, metadata=meta)
 
 
-def fact_projection(inter: DataFrame, columns: list[FieldColumn], spec: ProductSpec = AWARD) -> DataFrame:
-    """The fact table: key, common columns, a group key per bridge field, then plain fields."""
+def value_text(inter: DataFrame, name: str) -> Column:
+    """A stored value as text: a string's content, else its JSON text; NULL for NULL and JSON null."""
+    v = F.col(name)
+    return J.text(v if isinstance(inter.schema[name].dataType, VariantType) else v.cast("variant"))
+
+
+def fact_projection(
+    inter: DataFrame, columns: list[FieldColumn], spec: ProductSpec = AWARD, keys_from_values: bool = False
+) -> DataFrame:
+    """The fact table: key, common columns, a group key per bridge field, then plain fields.
+
+    Group keys hash the field's name, which joins them to the bridge tables, or with
+    ``keys_from_values`` the field's stored value, which gives equal values of an award equal keys.
+    """
     common = spec.common_names
     bridges = [c for c in columns if c.is_bridge and c.raw_id is not None]
     plain = [c for c in columns if not c.is_bridge and c.raw_id is not None]
     keys = [
-        concat_key("tenant_id", spec.id_column, F.lit(c.key_name)).alias(f"{c.name}_group_key", metadata=_meta(c.comment))
+        concat_key(
+            "tenant_id", spec.id_column, value_text(inter, c.name) if keys_from_values else F.lit(c.key_name)
+        ).alias(f"{c.name}_group_key", metadata=_meta(c.comment))
         for c in bridges
     ]
     fields = [F.col(c.name).alias(c.name, metadata=_meta(c.comment)) for c in plain]

@@ -16,15 +16,17 @@ from ..sources.landing import parse_documents
 from ..sources.warehouse import RunInterrupted, Warehouse
 from ..session import new_workspace
 from .inputs import Inputs
-from .model import REPORTS, STAGING, ModelJob, RunResult, manifest, tables_long, type_name
+from .model import ModelJob, RunResult, manifest, tables_long, type_name
 from .replay import replay_months
 
 DEFAULT_CUTOFF = "2026-01-01T00:00:00Z"
 
 
-def _job(spark: SparkSession, inp: Inputs, root: str | None = None, stop_after: int | None = None, workers: int = 8):
+def _job(
+    spark: SparkSession, inp: Inputs, root: str | None = None, stop_after: int | None = None, workers: int = 8, **options: bool
+) -> ModelJob:
     wh = Warehouse(spark, root or new_workspace(spark, "model"), stop_after=stop_after)
-    return ModelJob(spark, wh, inp.deployed_schemas, inp.deployed_columns, workers=workers)
+    return ModelJob(spark, wh, inp.deployed_schemas, inp.deployed_columns, workers=workers, **options)
 
 
 def first_run(spark: SparkSession, data_dir: str) -> RunResult:
@@ -177,7 +179,7 @@ def _pk_checks(df: DataFrame, key: str, schema: str, table: str) -> DataFrame:
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-tenant counts of a first run: fields, bridges, columns added, new schema, accepted."""
-    return first_run(spark, data_dir).warehouse.read(REPORTS, "run_summary")
+    return first_run(spark, data_dir).warehouse.read(AWARD.reports, "run_summary")
 
 
 def evolve_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,6 +205,22 @@ def tenant_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "tenant_schema string, sqlized_tenant_id string, create_schema boolean, create_table boolean")
 
 
+def run_preflight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a first run would reject or store as NULL, checked before any table is written."""
+    inp = Inputs(spark, data_dir)
+    job = _job(spark, inp)
+    job.prepare(parse_documents(inp.landing), "check-1")
+    return job.wh.read(AWARD.reports, "preflight")
+
+
+def dynamic_model_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact tables of a run that keeps awards with empty forms and hashes group keys from values."""
+    inp = Inputs(spark, data_dir)
+    job = _job(spark, inp, empty_forms=True, keys_from_values=True)
+    job.run(inp.landing, "run-1")
+    return tables_long(job.wh, AWARD.fact_table)
+
+
 # ---- several runs ----------------------------------------------------------------------------
 
 
@@ -303,8 +321,8 @@ def rebuild_tenant(spark: SparkSession, data_dir: str, tenant: str | None = None
         p = max(accepted, key=lambda q: (q.field_count, q.sqlized_tenant_id))
     else:
         p = next(q for q in accepted if q.sqlized_tenant_id == tenant)
-    current = job.wh.read(STAGING, "current").filter(F.col("sqlized_tenant_id") == F.lit(p.sqlized_tenant_id))
-    rows = job.catalog(job.wh.read(STAGING, "documents")).filter(
+    current = job.wh.read(AWARD.staging, "current").filter(F.col("sqlized_tenant_id") == F.lit(p.sqlized_tenant_id))
+    rows = job.catalog(job.wh.read(AWARD.staging, "documents")).filter(
         F.col("sqlized_tenant_id") == F.lit(p.sqlized_tenant_id)
     ).collect()
     fresh = [
@@ -328,7 +346,7 @@ def stage_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the landing table once: typed valid versions partitioned by tenant, plus quarantine."""
     inp = Inputs(spark, data_dir)
     job = _job(spark, inp)
-    staged, _ = job.stage(inp.landing, "stage-1")
+    staged, _ = job.stage(parse_documents(inp.landing), "stage-1")
     return staged.select(*versions.STAGED_COLUMNS)
 
 

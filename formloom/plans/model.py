@@ -19,7 +19,7 @@ any point can be started again with the same run id and ends with the same table
 from __future__ import annotations
 
 import hashlib
-import threading
+from collections import Counter
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -36,9 +36,6 @@ from ..operators.wide import FieldColumn, bridge_rows, fact_projection, long_for
 from ..sources import landing as L
 from ..sources.warehouse import Warehouse
 
-STAGING = "_staging"
-REPORTS = "_reports"
-
 _SPARK_TYPE_NAMES = {
     T.StringType: "string",
     T.BooleanType: "boolean",
@@ -63,8 +60,7 @@ class TenantPlan:
 
     sqlized_tenant_id: str
     schema: str
-    accepted: bool
-    reject_reason: str | None
+    problems: list[tuple[str, str | None]] = field(default_factory=list)  # see rejections()
     columns: list[FieldColumn] = field(default_factory=list)  # every stored dynamic column, in order
     new_columns: list[FieldColumn] = field(default_factory=list)
     existing_count: int = 15
@@ -74,6 +70,10 @@ class TenantPlan:
     bridge_field_count: int = 0
     fingerprint: str = ""
 
+    @property
+    def accepted(self) -> bool:
+        return not self.problems
+
     @property
     def catalog_columns(self) -> list[FieldColumn]:
         return [c for c in self.columns if c.raw_id is not None]
@@ -83,15 +83,20 @@ class TenantPlan:
         return [c for c in self.catalog_columns if c.is_bridge]
 
 
-def reject_reason(schema_upper: str, names_upper: list[str], common_upper: set[str], schema_shared: bool) -> str | None:
-    """Why a tenant's tables cannot be built, or None; names are in upper case."""
+def rejections(
+    schema_upper: str, names: Iterable[str], common_upper: set[str], schema_shared: bool
+) -> list[tuple[str, str | None]]:
+    """Why a tenant's tables cannot be built: (problem, field concerned), empty for a usable tenant."""
+    found: list[tuple[str, str | None]] = []
     if not schema_upper.replace("_", "a").isalnum() or not schema_upper.isascii():
-        return "invalid_schema_name"
-    if len(set(names_upper)) < len(names_upper):
-        return "case_only_column_clash"
-    if common_upper & set(names_upper):
-        return "common_column_clash"
-    return "schema_name_clash" if schema_shared else None
+        found.append(("schema_name", None))
+    if schema_shared:
+        found.append(("schema_clash", None))
+    names = list(names)
+    spellings = Counter(n.upper() for n in names)
+    found += [("common_column", n) for n in names if n.upper() in common_upper]
+    found += [("case_clash", n) for n in names if spellings[n.upper()] > 1]
+    return found
 
 
 @dataclass
@@ -99,11 +104,22 @@ class RunResult:
     run_id: str
     plans: list[TenantPlan]
     processed: list[str]
-    warehouse: Warehouse
+    job: ModelJob
+
+    @property
+    def warehouse(self) -> Warehouse:
+        return self.job.wh
 
 
 class ModelJob:
-    """Builds and refreshes every tenant's star schema in one warehouse folder."""
+    """Builds and refreshes every tenant's star schema in one warehouse folder.
+
+    ``spec`` names the document family; several may share a warehouse and its tenant schemas.
+    ``empty_forms`` also stores awards whose latest version has no form elements.
+    ``keys_from_values`` hashes the group keys of fact tables from values instead of field names.
+    ``strict`` leaves a tenant's tables as they are when one of its answers does not fit its column;
+    otherwise such an answer is stored as NULL.
+    """
 
     def __init__(
         self,
@@ -113,6 +129,9 @@ class ModelJob:
         deployed_columns: DataFrame,
         spec: ProductSpec = AWARD,
         workers: int = 8,
+        empty_forms: bool = False,
+        keys_from_values: bool = False,
+        strict: bool = False,
     ):
         self.spark = spark
         self.wh = warehouse
@@ -120,28 +139,30 @@ class ModelJob:
         self.deployed_columns = deployed_columns
         self.spec = spec
         self.workers = workers
-        self._lock = threading.Lock()
+        self.empty_forms = empty_forms
+        self.keys_from_values = keys_from_values
+        self.strict = strict
 
     # ---- staging ------------------------------------------------------------------------
-    def stage(self, landing: DataFrame, run_id: str) -> tuple[DataFrame, DataFrame]:
+    def stage(self, parsed: DataFrame, run_id: str) -> tuple[DataFrame, DataFrame]:
         """Stage valid versions and the current version of each award; quarantine bad rows."""
-        staged = self.stage_documents(landing, run_id)
+        staged = self.stage_documents(parsed, run_id)
         current = versions.current_awards(staged)
-        self.wh.replace(current, STAGING, "current", run_id, partition_by=["sqlized_tenant_id"])
-        return staged, self.wh.read(STAGING, "current")
+        self.wh.replace(current, self.spec.staging, "current", run_id, partition_by=["sqlized_tenant_id"])
+        return staged, self.wh.read(self.spec.staging, "current")
 
-    def stage_documents(self, landing: DataFrame, run_id: str) -> DataFrame:
+    def stage_documents(self, parsed: DataFrame, run_id: str) -> DataFrame:
         """Stage valid versions and quarantine bad rows."""
         # Both outputs come from one parse; the persisted rows are recomputed from the landing
         # files if an executor holding them is lost.
-        parsed = L.parse_documents(landing, self.spec).persist()
+        parsed = parsed.persist()
         try:
-            self.wh.replace(L.quarantine(parsed), STAGING, "quarantine", run_id)
+            self.wh.replace(L.quarantine(parsed), self.spec.staging, "quarantine", run_id)
             staged = versions.stage(parsed, self.spec)
-            self.wh.replace(staged, STAGING, "documents", run_id, partition_by=["sqlized_tenant_id"])
+            self.wh.replace(staged, self.spec.staging, "documents", run_id, partition_by=["sqlized_tenant_id"])
         finally:
             parsed.unpersist()
-        return self.wh.read(STAGING, "documents")
+        return self.wh.read(self.spec.staging, "documents")
 
     # ---- planning -----------------------------------------------------------------------
     def _existing(self, schema: str) -> list[tuple[str, str, str | None]] | None:
@@ -166,18 +187,16 @@ class ModelJob:
             rows = sorted(fields_of_tenant, key=lambda r: (r["sqlized_id"].lower(), r["sqlized_id"]))
             schema = f"analytics_{t.lower()}"
             su = schema_upper[t]
-            names_upper = [r["sqlized_id"].upper() for r in rows]
-            reason = reject_reason(su, names_upper, common_upper, len(clash[su.upper()]) > 1)
+            problems = rejections(su, [r["sqlized_id"] for r in rows], common_upper, len(clash[su.upper()]) > 1)
             p = TenantPlan(
                 sqlized_tenant_id=t,
                 schema=schema,
-                accepted=reason is None,
-                reject_reason=reason,
+                problems=problems,
                 field_count=len(rows),
                 bridge_field_count=sum(1 for r in rows if r["is_bridge"]),
                 fingerprint=fingerprints.get(t, ""),
             )
-            stored = self._existing(schema) if reason is None else None
+            stored = None if problems else self._existing(schema)
             if stored is not None:
                 existing = [(n, ty, c) for n, ty, c in stored if n.upper() not in common_upper]
                 p.create_table = False
@@ -219,8 +238,8 @@ class ModelJob:
     def plan_all(self, staged: DataFrame, run_id: str, fingerprints: dict) -> list[TenantPlan]:
         """Store the catalog, then plan every tenant from it, fetching one partition at a time."""
         cat = self.catalog(staged).select("sqlized_tenant_id", "sqlized_id", "id", "comment", "resolved_type", "is_bridge")
-        self.wh.replace(cat, STAGING, "catalog", run_id)
-        stored = self.wh.read(STAGING, "catalog")
+        self.wh.replace(cat, self.spec.staging, "catalog", run_id)
+        stored = self.wh.read(self.spec.staging, "catalog")
         tenants = [r[0] for r in stored.select("sqlized_tenant_id").distinct().collect()]
         rows = stored.orderBy("sqlized_tenant_id").toLocalIterator()
         return self.plan(tenants, rows, *self.deployed_state(), fingerprints)
@@ -237,7 +256,7 @@ class ModelJob:
     def process_tenant(self, p: TenantPlan, current: DataFrame, run_id: str) -> None:
         spec = self.spec
         cur = current.filter(F.col("sqlized_tenant_id") == F.lit(p.sqlized_tenant_id))
-        source = merge_source(cur, p.catalog_columns, spec)
+        source = merge_source(cur, p.catalog_columns, spec, self.empty_forms)
         target = self.wh.read(p.schema, spec.inter_table)
         merged = upsert(target, source, p.columns, spec)
         self.wh.replace(merged, p.schema, spec.inter_table, run_id)
@@ -253,7 +272,8 @@ class ModelJob:
                 f.result()
 
     def publish_fact(self, p: TenantPlan, inter: DataFrame, run_id: str) -> None:
-        self.wh.replace(fact_projection(inter, p.columns, self.spec), p.schema, self.spec.fact_table, run_id)
+        fact = fact_projection(inter, p.columns, self.spec, self.keys_from_values)
+        self.wh.replace(fact, p.schema, self.spec.fact_table, run_id)
 
     def publish_bridge(self, p: TenantPlan, inter: DataFrame, b: FieldColumn, run_id: str) -> None:
         rows = bridge_rows(inter, b, self.spec).drop("_award_id")
@@ -275,34 +295,65 @@ class ModelJob:
         ``only_changed`` skips tenants whose input rows and column layout match the previous
         run, so an unchanged rerun writes nothing.
         """
-        staged, current = self.stage(landing, run_id)
+        return self.run_parsed(L.parse_documents(landing, self.spec), run_id, only_changed)
+
+    def prepare(self, parsed: DataFrame, run_id: str) -> tuple[DataFrame, list[TenantPlan]]:
+        """Stage the documents, plan every tenant and report all problems; no tenant table changes."""
+        staged, current = self.stage(parsed, run_id)
         fp = (
             staged.groupBy("sqlized_tenant_id")
             .agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("raw_sha256").cast("decimal(38,0)")).alias("h"))
             .collect()
         )
-        fingerprints = {r["sqlized_tenant_id"]: f"{r['n']}:{r['h']}" for r in fp}
-        plans = self.plan_all(staged, run_id, fingerprints)
+        plans = self.plan_all(staged, run_id, {r["sqlized_tenant_id"]: f"{r['n']}:{r['h']}" for r in fp})
+        self.wh.replace(run_summary_frame(self.spark, plans), self.spec.reports, "run_summary", run_id)
+        self.wh.replace(self.problems(current, plans), self.spec.reports, "preflight", run_id)
+        return current, plans
+
+    def problems(self, current: DataFrame, plans: list[TenantPlan]) -> DataFrame:
+        """Why tenants are rejected, and which columns of the others have answers that do not fit.
+
+        One row per problem of a tenant and field; ``awards`` counts the awards with a misfit.
+        """
+        rejected = self.spark.createDataFrame(
+            [(p.sqlized_tenant_id, *problem, None, None) for p in plans for problem in p.problems],
+            "sqlized_tenant_id string, problem string, column_name string, target_type string, awards bigint",
+        )
+        targets = self.spark.createDataFrame(
+            [(p.sqlized_tenant_id, c.raw_id, c.key_name, c.type, c.is_bridge) for p in plans if p.accepted for c in p.catalog_columns],
+            "sqlized_tenant_id string, id string, sqlized_id string, resolved_type string, is_bridge boolean",
+        )
+        misfits = answers.typed_answers(answers.flatten_answers(current, self.spec), targets).filter("cast_failed")
+        counted = misfits.groupBy("sqlized_tenant_id", "column_name", F.col("resolved_type").alias("target_type")).agg(
+            F.count(F.lit(1)).alias("awards")
+        )
+        return rejected.unionByName(counted.withColumn("problem", F.lit("misfit")))
+
+    def run_parsed(self, parsed: DataFrame, run_id: str, only_changed: bool = True) -> RunResult:
+        """One modelling run over rows of :func:`~formloom.sources.landing.parse_documents`."""
+        current, plans = self.prepare(parsed, run_id)
+        stopped = set()
+        if self.strict:
+            found = self.wh.read(self.spec.reports, "preflight").filter("problem = 'misfit'")
+            stopped = {r[0] for r in found.select("sqlized_tenant_id").distinct().collect()}
         previous = self._previous_fingerprints()
         todo = [
             p
             for p in plans
             if p.accepted
+            and p.sqlized_tenant_id not in stopped
             and (
                 not only_changed
                 or previous.get(p.sqlized_tenant_id) != self._plan_signature(p)
                 or not self.wh.exists(p.schema, self.spec.inter_table)
             )
         ]
-        self._write_reports(plans, run_id)
-        if todo:
-            self._write_cast_failures(staged, current, run_id)
         # Phase 1 upserts every changed tenant; phase 2 publishes each fact and bridge table as
         # its own task, so one tenant's many bridge tables do not queue behind each other.
         self.each([(self.process_tenant, p, current, run_id) for p in todo])
         self.publish_all(todo, run_id)
-        self._write_state(plans, run_id)
-        return RunResult(run_id, plans, [p.sqlized_tenant_id for p in todo], self.wh)
+        self._write_state([p for p in plans if p.sqlized_tenant_id not in stopped], run_id)
+        return RunResult(run_id, plans, [p.sqlized_tenant_id for p in todo], self)
 
     @staticmethod
     def _plan_signature(p: TenantPlan) -> str:
@@ -310,7 +361,7 @@ class ModelJob:
         return f"{p.fingerprint}#{hashlib.sha256(cols.encode('utf-8')).hexdigest()}"
 
     def _previous_fingerprints(self) -> dict:
-        df = self.wh.read(REPORTS, "tenant_state")
+        df = self.wh.read(self.spec.reports, "tenant_state")
         if df is None:
             return {}
         return {r["sqlized_tenant_id"]: r["signature"] for r in df.collect()}
@@ -318,19 +369,7 @@ class ModelJob:
     def _write_state(self, plans: list[TenantPlan], run_id: str) -> None:
         rows = [(p.sqlized_tenant_id, self._plan_signature(p)) for p in plans if p.accepted]
         df = self.spark.createDataFrame(rows, "sqlized_tenant_id string, signature string")
-        self.wh.replace(df, REPORTS, "tenant_state", run_id)
-
-    def _write_reports(self, plans: list[TenantPlan], run_id: str) -> None:
-        self.wh.replace(run_summary_frame(self.spark, plans), REPORTS, "run_summary", run_id)
-        rejected = [(p.sqlized_tenant_id, p.reject_reason) for p in plans if not p.accepted]
-        frame = self.spark.createDataFrame(rejected, "sqlized_tenant_id string, reject_reason string")
-        self.wh.replace(frame, REPORTS, "rejected_tenants", run_id)
-
-    def _write_cast_failures(self, staged: DataFrame, current: DataFrame, run_id: str) -> None:
-        """Count, per field, the current awards whose answer does not fit the field's type."""
-        typed = answers.typed_answers(answers.flatten_answers(current), self.catalog(staged))
-        failed = typed.filter("cast_failed").groupBy("sqlized_tenant_id", "column_name", "resolved_type")
-        self.wh.replace(failed.agg(F.count(F.lit(1)).alias("failed_awards")), REPORTS, "cast_failures", run_id)
+        self.wh.replace(df, self.spec.reports, "tenant_state", run_id)
 
 
 def run_summary_frame(spark: SparkSession, plans: list[TenantPlan]) -> DataFrame:

@@ -30,7 +30,8 @@ from ..operators import fields
 from ..operators.header import header_columns
 from ..operators.versions import top_per_group
 from ..operators.wide import FieldColumn, element_array, field_value
-from .model import STAGING, ModelJob, TenantPlan, reject_reason
+from ..sources.landing import parse_documents
+from .model import ModelJob, TenantPlan, rejections
 
 NEVER = 1 << 30  # later than any month
 
@@ -96,7 +97,7 @@ def tenant_timeline(
     months = [(m, list(rows)) for m, rows in groupby(sorted(changes, key=lambda r: (r["month"], r["sqlized_id"].lower())), lambda r: r["month"])]
     for month, rows in months:
         names = {r["sqlized_id"] for r in rows} | {d[0]["sqlized_id"] for d in known.values()}
-        if reject_reason(schema, [n.upper() for n in names], common, month >= shared_from):
+        if rejections(schema, names, common, month >= shared_from):
             last = month - 1
             break
         for r in rows:
@@ -119,7 +120,7 @@ def tenant_timeline(
             if now
             else FieldColumn(stored_name, None, spark_type(stored_type), old["comment"])
         )
-    plan = TenantPlan(tenant, f"analytics_{tenant.lower()}", True, None, columns)
+    plan = TenantPlan(tenant, f"analytics_{tenant.lower()}", columns=columns)
     return TenantTimeline(plan, months[0][0], last, ids)
 
 
@@ -141,10 +142,10 @@ def replay_months(job: ModelJob, landing: DataFrame, run_id: str = "replay") ->
 
     The job's warehouse must be new.  Rows without a load time belong to no month and are left out.
     """
-    staged = job.stage_documents(landing.where("loaded_at IS NOT NULL"), run_id)
+    staged = job.stage_documents(parse_documents(landing.where("loaded_at IS NOT NULL"), job.spec), run_id)
     dated = staged.withColumn("month", month_number(F.col("loaded_at")))
-    job.wh.replace(definition_changes(dated), STAGING, "definition_changes", run_id)
-    changes = job.wh.read(STAGING, "definition_changes")
+    job.wh.replace(definition_changes(dated), job.spec.staging, "definition_changes", run_id)
+    changes = job.wh.read(job.spec.staging, "definition_changes")
     first = {r[0]: r[1] for r in changes.groupBy("sqlized_tenant_id").agg(F.min("month")).collect()}
     claims: dict[str, list[int]] = {}
     for tenant, month in first.items():
@@ -171,8 +172,8 @@ def replay_months(job: ModelJob, landing: DataFrame, run_id: str = "replay") ->
     documents = top_per_group(
         staged.join(held, "raw_sha256").select("sqlized_tenant_id", "raw_sha256", "last_month", "doc"), ["raw_sha256"], [F.desc("last_month")]
     )
-    job.wh.replace(documents, STAGING, "held", run_id, partition_by=["sqlized_tenant_id"])
-    awards = job.wh.read(STAGING, "held")
+    job.wh.replace(documents, job.spec.staging, "held", run_id, partition_by=["sqlized_tenant_id"])
+    awards = job.wh.read(job.spec.staging, "held")
 
     def write(tenant: TenantTimeline) -> None:
         own = awards.where(F.col("sqlized_tenant_id") == F.lit(tenant.plan.sqlized_tenant_id))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ..config import AWARD, ProductSpec
 from ..operators import fields, versions
 from ..plans.model import ModelJob, tables_long
-from ..session import new_workspace
+from ..session import new_workspace, stored
 from ..sources import landing as L
 from ..sources.warehouse import Warehouse
 
@@ -89,6 +89,8 @@ class LandingStream:
 
     # ---- state merges -----------------------------------------------------------------------
     def latest_batch(self, batch: DataFrame, batch_id: int) -> None:
+        if self.wh.version(STREAM, "latest") == f"v-batch-{batch_id}":
+            return
         staged = versions.stage(L.parse_documents(batch, self.spec), self.spec)
         fresh = versions.latest_version(staged)
         state = self.wh.read(STREAM, "latest")
@@ -102,6 +104,13 @@ class LandingStream:
         self.wh.replace(merged, STREAM, "latest", f"batch-{batch_id}")
 
     def catalog_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Merge a batch into the field history, after logging the columns it adds.
+
+        The log is written first: a batch replayed after a stop either finds the old state and logs
+        the same columns again, or finds itself merged and leaves both as they are.
+        """
+        if self.wh.version(STREAM, "field_history") == f"v-batch-{batch_id}":
+            return
         staged = versions.stage(L.parse_documents(batch, self.spec), self.spec)
         fresh = fields.field_history(fields.form_elements(staged, self.spec))
         state = self.wh.read(STREAM, "field_history")
@@ -112,11 +121,11 @@ class LandingStream:
         history = fresh.groupBy(*[c for c in fresh.columns if c != "max_timestamp"]).agg(
             F.max("max_timestamp").alias("max_timestamp")
         )
-        self.wh.replace(history.select(*fresh.columns), STREAM, "field_history", f"batch-{batch_id}")
-        # New column names are signalled to schema evolution as an append-only log.
-        now = fields.current_definitions(self.wh.read(STREAM, "field_history"))
+        merged = stored(history.select(*fresh.columns), "field-history")
+        now = fields.current_definitions(merged)
         new = now if before is None else now.join(before, ["sqlized_tenant_id", "sqlized_id"], "left_anti")
         self._append(new.select("sqlized_tenant_id", "sqlized_id", "id", "data_type", "comment"), "new_columns", batch_id)
+        self.wh.replace(merged, STREAM, "field_history", f"batch-{batch_id}")
 
     def daily_keys_batch(self, batch: DataFrame, batch_id: int) -> None:
         staged = versions.stage(L.parse_documents(batch, self.spec), self.spec)
