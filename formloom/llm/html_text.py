@@ -2,8 +2,8 @@
 
 Each page is parsed into a tree.  The hash of every subtree that could belong to a site's template
 is counted per host, over pages with different contents.  Subtrees that recur on many pages of the
-host are deleted, and so are elements whose tag or class names a part that is not the article.
-What is left of the article, or of the body if no element marks one, is the text.
+host are deleted, and so are elements whose tag or class names a part that is not the article,
+unless they hold the article or most of the text, as a form around a whole page does.  What is left of the article, or of the body if no element marks one, is the text.
 """
 
 from __future__ import annotations
@@ -19,10 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-DROPPED = frozenset(
-    "head script style noscript template nav footer aside form button select textarea iframe object svg canvas audio video "
-    "dialog menu".split()
-)
+UNSEEN = frozenset("head script style noscript template button select textarea iframe object svg canvas audio video".split())
+PARTS = frozenset("nav footer aside form dialog menu header".split())
 BLOCKS = frozenset(
     "address article blockquote body caption dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 header hr html "
     "li main ol p pre section summary table tbody td tfoot th thead tr ul".split()
@@ -31,11 +29,17 @@ PROSE = frozenset("h1 h2 h3 h4 h5 h6 p blockquote pre figcaption dt dd".split())
 # A start tag of the key ends an open element of the named kinds.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 SCOPES = frozenset("ul ol dl table article section div main body".split())
-# Words in class, id and role that name parts around an article.
+# Whole names in class, id and role of parts around an article: "site-footer", but not "has-footer".
+_PART = (
+    r"(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu|breadcrumbs?|sidebar|footer|cookies?|consent|notice|popup|modal|"
+    r"newsletter|subscribe|share|sharing|social|related|recommended|(?P<replies>comments?|disqus)|pagination|pager|toolbar|"
+    r"complementary|contentinfo|search)"
+)
 AROUND = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu|breadcrumbs?|sidebar|footer|cookies?|consent|notice|"
-    r"popup|modal|newsletter|subscribe|share|sharing|social|related|recommended|comments?|disqus|pagination|pager|toolbar|"
-    r"complementary|contentinfo|search)(?=$|[\s_-])",
+    r"(?:(?:site|page|main|top|bottom|left|right|post|entry|article|blog|primary|secondary|cookie|social|footer|sidebar|google)[_-])*"
+    + _PART
+    + r"(?:[_-](?:\d+|area|banner|bar|block|box|buttons?|container|form|icons?|inner|items?|links?|list|media|menu|notice|posts|"
+    r"articles|section|slot|thread|unit|widgets?|wrap|wrapper))*",
     re.IGNORECASE,
 )
 CONTENT = re.compile(r"(?:^|[\s_-])(?:article|content|post|entry|story|main)(?=$|[\s_-])", re.IGNORECASE)
@@ -44,12 +48,17 @@ WHITE = re.compile(r"\s+")
 
 @dataclass(slots=True)
 class Node:
-    """An element: its tag, its children (elements and strings), and whether its names mark it."""
+    """An element: its tag, its children (elements and strings), and what its names mark it as.
+
+    ``plain`` is the length of its visible text outside links.
+    """
 
     tag: str
     around: bool = False
+    replies: bool = False
     content: bool = False
     children: list[Node | str] = field(default_factory=list)
+    plain: int = 0
 
 
 class _Tree(HTMLParser):
@@ -64,13 +73,16 @@ class _Tree(HTMLParser):
         if tag in ("html", "body") and len(self.open) == 1 and tag == "html":
             return
         if tag in BLOCKS:
+            if self.open[-1].tag == "head":
+                self.open.pop()
             self._end("p", BLOCKS - {"p"})
         if tag in CLOSES:
             for other in CLOSES[tag]:
                 self._end(other, SCOPES)
         named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
         hidden = any(k == "hidden" or k == "aria-hidden" and v == "true" or k == "style" and v and "display:none" in v.replace(" ", "") for k, v in attrs)
-        node = Node(tag, hidden or bool(named and AROUND.search(named)), bool(named and CONTENT.search(named)))
+        parts = [m for name in named.split() if (m := AROUND.fullmatch(name))]
+        node = Node(tag, hidden or bool(parts), any(m["replies"] for m in parts), bool(named and CONTENT.search(named)))
         self.open[-1].children.append(node)
         if tag not in VOID:
             self.open.append(node)
@@ -100,28 +112,56 @@ def parse(html: str | None) -> Node:
     tree = _Tree()
     tree.feed(html or "")
     tree.close()
+    order = [tree.root]
+    for node in order:  # grows while it is read: every element comes before those inside it
+        order += [c for c in node.children if isinstance(c, Node) and c.tag not in UNSEEN]
+    for node in reversed(order):
+        if node.tag != "a":
+            node.plain = sum(len(c.strip()) if isinstance(c, str) else c.plain for c in node.children)
     return tree.root
 
 
-def _dropped(node: Node, main: bool) -> bool:
-    """Whether a tag or name marks an element as not part of the article; a header inside one is."""
-    return node.tag in DROPPED or node.around or (node.tag == "header" and not main)
+def _dropped(node: Node, whole: Node, inside: bool) -> bool:
+    """Whether an element is no part of the text of ``whole``, the article (``inside``) or the page.
+
+    Its tag or name must say so, and it must not hold most of the text.  A header inside an
+    article belongs to it; readers' comments on an article do not, however long they are.
+    """
+    if node.tag in UNSEEN:
+        return True
+    if not node.around and (node.tag not in PARTS or inside and node.tag == "header"):
+        return False
+    return 2 * node.plain <= whole.plain or inside and node.replies
 
 
 def _main(root: Node) -> Node | None:
-    """The element with the page's article: the one article, else the main or content element."""
-    found: dict[str, list[Node]] = {"article": [], "main": [], "content": []}
-    stack = [root]
-    while stack:
-        node = stack.pop()
-        kind = node.tag if node.tag in found else "content" if node.content and node.tag in BLOCKS - {"body"} else None
-        if kind:
-            found[kind].append(node)
-        if kind != "article":
-            stack += [c for c in reversed(node.children) if isinstance(c, Node) and not _dropped(c, False)]
-    for kind in ("article", "main", "content"):
-        if len(found[kind]) == 1 or found[kind] and kind != "article":
-            return found[kind][0]
+    """The element with the page's article: the one article, else the main or content element.
+
+    One inside an element that is marked as another part only counts if it holds more text than
+    all that is outside such elements.
+    """
+    outside = 0
+    for everywhere in (False, True):
+        found: dict[str, list[Node]] = {"article": [], "main": [], "content": []}
+        stack = [root]
+        skipped = 0
+        while stack:
+            node = stack.pop()
+            kind = node.tag if node.tag in found else "content" if node.content and node.tag in BLOCKS - {"body"} else None
+            if kind:
+                found[kind].append(node)
+            if kind != "article":
+                for child in reversed(node.children):
+                    if isinstance(child, Node) and child.tag not in UNSEEN:
+                        if everywhere or not (child.replies or _dropped(child, root, False)):
+                            stack.append(child)
+                        else:
+                            skipped += child.plain
+        outside = outside if everywhere else root.plain - skipped
+        for kind in ("article", "main", "content"):
+            if len(found[kind]) == 1 or found[kind] and kind != "article":
+                if not everywhere or found[kind][0].plain > outside:
+                    return found[kind][0]
     return None
 
 
@@ -154,15 +194,16 @@ def template_candidates(root: Node) -> Iterator[tuple[int, Node]]:
     """
     digests = _digests(root)
     main = _main(root)
-    stack = [(root, False)]
+    stack = [(root, False), *([(main, True)] if main else [])]
     while stack:
         node, inside = stack.pop()
-        inside = inside or node is main
+        if node is main and not inside:
+            continue
         digest, size = digests[id(node)]
         most = digests[id(main)][1] / 2 if inside and main else float("inf")
         if size and node is not root and node.tag != "body" and not (inside and (node.tag in PROSE or node.tag not in BLOCKS or size >= most)):
             yield digest, node
-        if not _dropped(node, inside) and not (inside and node.tag in PROSE):
+        if (node is main or not _dropped(node, main if inside and main else root, inside)) and not (inside and node.tag in PROSE):
             stack += [(c, inside) for c in node.children if isinstance(c, Node)]
 
 
@@ -181,7 +222,7 @@ def main_text(html: str | None, template: frozenset[int] = frozenset()) -> str:
             lines[-1].append(node)
         elif node.tag == "br":
             lines[-1].append(" ")
-        elif id(node) not in gone and (node is main or not _dropped(node, main is not None)):
+        elif id(node) not in gone and (node is main or not _dropped(node, main or root, main is not None)):
             edge = [None] if node.tag in BLOCKS else []
             stack += [*edge, *reversed(node.children), *edge]
     return "\n".join(text for parts in lines if (text := WHITE.sub(" ", "".join(parts)).strip()))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from formloom.llm.chunks import chunk_fingerprints, containment
 from formloom.llm.components import connected_components
 from formloom.llm.decontamination import find_passages, remove_contaminated
-from formloom.llm.html_text import extract_pages
+from formloom.llm.html_text import extract_pages, main_text
 from formloom.llm.language_id import fit_languages, identify_languages
 from formloom.llm.licenses import scan_licenses
 from formloom.llm.packing import pack_documents, plan_windows
@@ -204,6 +204,23 @@ def test_page_texts(spark):
     assert {r["text"] for r in found.collect()} == {f"Story {i}" for i in range(12)}
 
 
+def test_parts_around_an_article_do_not_hide_it():
+    # Made-up pages.
+    story = "<h1>Title</h1><p>A story of some length about a town.</p>"
+    parts = "<div class='site-footer'>Imprint</div><div class='social-links'>Follow</div>"
+    pages = [
+        f"<body><form id='aspnetForm' class='search'><nav>Menu</nav><article>{story}</article></form>{parts}",
+        f"<body class='has-sidebar'><article>{story}{parts}</article>",
+        f"<body class='sidebar'>{story}{parts}",
+        f"<body><article class='post category-social-media'>{story}{parts}</article>",
+        f"<body><article class='post social'>{story}</article><div class='comments'>{'Long reply. ' * 20}</div>",
+        f"<body><article>{story}<div class='comments'>{'Long reply. ' * 20}</div></article>",
+        f"<body><article><form>{story}</form></article>",
+        f"<head><title>T</title><body>{story}<aside><article>Teaser</article></aside>",
+    ]
+    assert [main_text(p) for p in pages] == ["Title\nA story of some length about a town."] * len(pages)
+
+
 def test_odd_markup_has_text(spark):
     # Made-up markup: very deep nesting, marked sections, and tags cut off at the end.
     pages = ["<div>" * 5000 + "deep", "<![if x]>a<![foo[ b ]]>c", "<p>d<![ x", "<p>e<a href='", "<![CDATA[f"]
