@@ -134,35 +134,42 @@ def _dropped(node: Node, whole: Node, inside: bool) -> bool:
     return 2 * node.plain <= whole.plain or inside and node.replies
 
 
-def _main(root: Node) -> Node | None:
-    """The element with the page's article: the one article, else the main or content element.
+def _main(root: Node) -> list[Node]:
+    """The elements with the page's article: the one article, else all outermost article, main and content elements.
 
-    One inside an element that is marked as another part only counts if it holds more text than
-    all that is outside such elements.
+    Content elements that hold less than half of the text do not count, nor do elements inside
+    parts around an article that hold less than all the text outside such parts.
     """
     outside = 0
     for everywhere in (False, True):
-        found: dict[str, list[Node]] = {"article": [], "main": [], "content": []}
-        stack = [root]
+        articles: list[Node] = []
+        outermost: list[Node] = []
+        stack = [(root, False)]
         skipped = 0
         while stack:
-            node = stack.pop()
-            kind = node.tag if node.tag in found else "content" if node.content and node.tag in BLOCKS - {"body"} else None
-            if kind:
-                found[kind].append(node)
-            if kind != "article":
-                for child in reversed(node.children):
-                    if isinstance(child, Node) and child.tag not in UNSEEN:
-                        if everywhere or not (child.replies or _dropped(child, root, False)):
-                            stack.append(child)
-                        else:
-                            skipped += child.plain
-        outside = outside if everywhere else root.plain - skipped
-        for kind in ("article", "main", "content"):
-            if len(found[kind]) == 1 or found[kind] and kind != "article":
-                if not everywhere or found[kind][0].plain > outside:
-                    return found[kind][0]
-    return None
+            node, covered = stack.pop()
+            if node.tag in ("article", "main") or node.content and node.tag in BLOCKS - {"body"}:
+                if not covered:
+                    outermost.append(node)
+                covered = True
+            if node.tag == "article":
+                articles.append(node)
+                continue
+            for child in reversed(node.children):
+                if isinstance(child, Node) and child.tag not in UNSEEN:
+                    if everywhere or not (child.replies or _dropped(child, root, False)):
+                        stack.append((child, covered))
+                    else:
+                        skipped += child.plain
+        found = articles if len(articles) == 1 else outermost
+        held = sum(n.plain for n in found)
+        if not everywhere:
+            outside = root.plain - skipped
+            if len(articles) == 1 or found and 2 * held >= outside:
+                return found
+        elif held > outside:
+            return found
+    return []
 
 
 def _digests(root: Node) -> dict[int, tuple[int, int]]:
@@ -186,24 +193,26 @@ def _digests(root: Node) -> dict[int, tuple[int, int]]:
     return found
 
 
-def template_candidates(root: Node) -> Iterator[tuple[int, Node]]:
+def template_candidates(root: Node, main: list[Node]) -> Iterator[tuple[int, Node]]:
     """Hash and element of every subtree that may be deleted where the host repeats it.
 
     Running text inside the article is never a candidate, as articles may share passages; nor is
     an element that holds half of the article, as whole articles may have copies.
     """
     digests = _digests(root)
-    main = _main(root)
-    stack = [(root, False), *([(main, True)] if main else [])]
+    most = sum(digests[id(n)][1] for n in main) / 2
+    tops = {id(n) for n in main}
+    article = Node("main", plain=sum(n.plain for n in main))
+    stack = [(root, False), *((n, True) for n in main)]
     while stack:
         node, inside = stack.pop()
-        if node is main and not inside:
+        top = id(node) in tops
+        if top and not inside:
             continue
         digest, size = digests[id(node)]
-        most = digests[id(main)][1] / 2 if inside and main else float("inf")
         if size and node is not root and node.tag != "body" and not (inside and (node.tag in PROSE or node.tag not in BLOCKS or size >= most)):
             yield digest, node
-        if (node is main or not _dropped(node, main if inside and main else root, inside)) and not (inside and node.tag in PROSE):
+        if (top or not _dropped(node, article if inside else root, inside)) and not (inside and node.tag in PROSE):
             stack += [(c, inside) for c in node.children if isinstance(c, Node)]
 
 
@@ -211,9 +220,11 @@ def main_text(html: str | None, template: frozenset[int] = frozenset()) -> str:
     """Text of the article: its blocks in order, one a line, without subtrees in ``template``."""
     root = parse(html)
     main = _main(root)
-    gone = {id(n) for digest, n in template_candidates(root) if digest in template} if template else set()
+    gone = {id(n) for digest, n in template_candidates(root, main) if digest in template} if template else set()
+    whole = Node("main", plain=sum(n.plain for n in main)) if main else root
+    tops = {id(n) for n in main or [root]}
     lines: list[list[str]] = [[]]
-    stack: list[Node | str | None] = [main or root]  # None ends a block
+    stack: list[Node | str | None] = [*reversed(main or [root])]  # None ends a block
     while stack:
         node = stack.pop()
         if node is None:
@@ -222,7 +233,7 @@ def main_text(html: str | None, template: frozenset[int] = frozenset()) -> str:
             lines[-1].append(node)
         elif node.tag == "br":
             lines[-1].append(" ")
-        elif id(node) not in gone and (node is main or not _dropped(node, main or root, main is not None)):
+        elif id(node) not in gone and (id(node) in tops or not _dropped(node, whole, bool(main))):
             edge = [None] if node.tag in BLOCKS else []
             stack += [*edge, *reversed(node.children), *edge]
     return "\n".join(text for parts in lines if (text := WHITE.sub(" ", "".join(parts)).strip()))
@@ -241,7 +252,8 @@ def extract_pages(
 
     @F.arrow_udf("array<long>")
     def candidates(texts: pa.Array) -> pa.Array:
-        found = [sorted({d for d, _ in template_candidates(parse(t.as_py()))}) for t in texts]
+        roots = (parse(t.as_py()) for t in texts)
+        found = [sorted({d for d, _ in template_candidates(root, _main(root))}) for root in roots]
         return pa.array(found, pa.list_(pa.int64()))
 
     @F.arrow_udf("string")

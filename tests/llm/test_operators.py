@@ -221,6 +221,16 @@ def test_parts_around_an_article_do_not_hide_it():
     assert [main_text(p) for p in pages] == ["Title\nA story of some length about a town."] * len(pages)
 
 
+def test_all_content_elements_are_read():
+    # Made-up pages.
+    parts = ["<h1 class='entry-title'>Title</h1>", "<div class='entry-content'><p>A story.</p></div>", "<div class='post'>Another one.</div>"]
+    text = "Title\nA story.\nAnother one."
+    assert main_text(f"<body><div>Menu</div>{''.join(parts)}") == text
+    assert main_text("<body>" + "".join(f"<article>{p}</article>" for p in parts)) == text
+    assert main_text(f"<body>{parts[0]}<main>{parts[1]}</main>{parts[2]}") == text
+    assert main_text(f"<body>{parts[0]}<p>The story is in no marked element.</p>") == "Title\nThe story is in no marked element."
+
+
 def test_odd_markup_has_text(spark):
     # Made-up markup: very deep nesting, marked sections, and tags cut off at the end.
     pages = ["<div>" * 5000 + "deep", "<![if x]>a<![foo[ b ]]>c", "<p>d<![ x", "<p>e<a href='", "<![CDATA[f"]
