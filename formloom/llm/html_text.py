@@ -1,9 +1,10 @@
 """Main text of web pages, without the parts that a site repeats around its articles.
 
 Each page is parsed into a tree.  The hash of every subtree that could belong to a site's template
-is counted per host, over pages with different contents.  Subtrees that recur on many pages of the
-host are deleted, and so are elements whose tag or class names a part that is not the article,
-unless they hold the article or most of the text, as a form around a whole page does.  What is left of the article, or of the body if no element marks one, is the text.
+is counted per host, over pages with different contents.  Subtrees that recur on a large share of the
+host's pages are deleted, and so are elements whose tag or class names a part that is not the article,
+unless they hold the article or most of the text, as a form around a whole page does.  What is left
+of the article, or of the body if no element marks one, is the text.
 """
 
 from __future__ import annotations
@@ -26,6 +27,10 @@ BLOCKS = frozenset(
     "li main ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 PROSE = frozenset("h1 h2 h3 h4 h5 h6 p blockquote pre figcaption dt dd".split())
+# List items and table cells may hold an article's facts, which other articles repeat.
+ITEMS = frozenset("li dt dd tr td th caption thead tbody tfoot".split())
+# So many characters of an element's own text outside links are a paragraph, whatever its tag.
+PARAGRAPH = 100
 # A start tag of the key ends an open element of the named kinds.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 SCOPES = frozenset("ul ol dl table article section div main body".split())
@@ -50,7 +55,8 @@ WHITE = re.compile(r"\s+")
 class Node:
     """An element: its tag, its children (elements and strings), and what its names mark it as.
 
-    ``plain`` is the length of its visible text outside links.
+    ``plain`` is the length of its visible text outside links; ``prose`` tells whether it holds
+    a paragraph, or an item with text outside links.
     """
 
     tag: str
@@ -59,6 +65,7 @@ class Node:
     content: bool = False
     children: list[Node | str] = field(default_factory=list)
     plain: int = 0
+    prose: bool = False
 
 
 class _Tree(HTMLParser):
@@ -118,6 +125,10 @@ def parse(html: str | None) -> Node:
     for node in reversed(order):
         if node.tag != "a":
             node.plain = sum(len(c.strip()) if isinstance(c, str) else c.plain for c in node.children)
+            own = sum(len(c.strip()) if isinstance(c, str) else c.plain for c in node.children if isinstance(c, str) or c.tag not in BLOCKS)
+            node.prose = own >= PARAGRAPH or own > 0 and node.tag in {"p", "blockquote", "pre"} | ITEMS or any(
+                c.prose for c in node.children if isinstance(c, Node)
+            )
     return tree.root
 
 
@@ -196,8 +207,10 @@ def _digests(root: Node) -> dict[int, tuple[int, int]]:
 def template_candidates(root: Node, main: list[Node]) -> Iterator[tuple[int, Node]]:
     """Hash and element of every subtree that may be deleted where the host repeats it.
 
-    Running text inside the article is never a candidate, as articles may share passages; nor is
-    an element that holds half of the article, as whole articles may have copies.
+    Articles may share passages, table rows and list items, and whole articles may have copies.  So
+    inside the article only blocks of nothing but links are candidates, and these only if they hold
+    less than half of it.  Elsewhere headings are none, nor is what holds a paragraph or an item's
+    text outside links.
     """
     digests = _digests(root)
     most = sum(digests[id(n)][1] for n in main) / 2
@@ -210,10 +223,16 @@ def template_candidates(root: Node, main: list[Node]) -> Iterator[tuple[int, Nod
         if top and not inside:
             continue
         digest, size = digests[id(node)]
-        if size and node is not root and node.tag != "body" and not (inside and (node.tag in PROSE or node.tag not in BLOCKS or size >= most)):
+        if inside:
+            repeats = not node.plain and size < most and node.tag in BLOCKS - ITEMS
+        else:
+            repeats = not node.prose
+        if size and repeats and node is not root and node.tag != "body" and node.tag not in PROSE:
             yield digest, node
-        if (top or not _dropped(node, article if inside else root, inside)) and not (inside and node.tag in PROSE):
-            stack += [(c, inside) for c in node.children if isinstance(c, Node)]
+        if top or node.tag not in PROSE and not _dropped(node, article if inside else root, inside):
+            # Links and other inline elements within a text or an item belong to it.
+            text = node.tag in ITEMS or any(isinstance(c, str) and c.strip() for c in node.children)
+            stack += [(c, inside) for c in node.children if isinstance(c, Node) and (c.tag in BLOCKS or not text)]
 
 
 def main_text(html: str | None, template: frozenset[int] = frozenset()) -> str:
@@ -240,13 +259,13 @@ def main_text(html: str | None, template: frozenset[int] = frozenset()) -> str:
 
 
 def extract_pages(
-    pages: DataFrame, url: str = "url", html: str = "html", least_pages: int = 10
+    pages: DataFrame, url: str = "url", html: str = "html", least_pages: int = 3, least_share: float = 0.5
 ) -> DataFrame:
     """``pages`` with the column ``text``: the main text of each whole page, empty if there is none.
 
     A subtree belongs to a host's template if it recurs on ``least_pages`` pages of the host whose
-    contents differ.  Pages without a URL count as one host.  NULL and empty pages have no text.
-    Every row stays; an existing column ``text`` is replaced.
+    contents differ, and on the part ``least_share`` of all of these.  Pages without a URL count as
+    one host.  NULL and empty pages have no text.  Every row stays; an existing column ``text`` is replaced.
     """
     host = F.lower(F.coalesce(F.regexp_extract(url, r"^[A-Za-z][\w+.-]*://([^/?#]*)", 1), F.lit("")))
 
@@ -263,7 +282,9 @@ def extract_pages(
 
     keyed = pages.withColumns({"__host": host, "__page": F.xxhash64(html)})
     subtrees = keyed.select("__host", "__page", F.explode(candidates(html)).alias("digest")).distinct()
-    counted = subtrees.groupBy("__host", "digest").count().where(F.col("count") >= least_pages)
+    sizes = keyed.where(F.length(html) > 0).select("__host", "__page").distinct().groupBy("__host").agg(F.count("*").alias("pages"))
+    often = subtrees.groupBy("__host", "digest").count().where(F.col("count") >= least_pages)
+    counted = often.join(sizes.where(F.col("pages") >= least_pages), "__host").where(F.col("count") >= F.col("pages") * least_share)
     by_page = (
         subtrees.join(counted, ["__host", "digest"]).groupBy("__host", "__page").agg(F.collect_list("digest").alias("__template"))
     )

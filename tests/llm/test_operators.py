@@ -231,6 +231,20 @@ def test_all_content_elements_are_read():
     assert main_text(f"<body>{parts[0]}<p>The story is in no marked element.</p>") == "Title\nThe story is in no marked element."
 
 
+def test_only_what_most_pages_of_a_host_repeat_is_template(spark):
+    # Made-up pages: facts and paragraphs that articles share, and the menus of a large and a small host.
+    facts = "<table><tr><td>Open<td>Yes</table><ul><li>Free entry</ul><div>Bring a coat.</div>"
+    menu = "<div><a href=/>Home</a> <a href=/a>About</a></div>"
+    rows = [("http://a.example", f"<article>{menu}<h1>Town {i}</h1>{facts}</article>", f"Town {i}\nOpen\nYes\nFree entry\nBring a coat.") for i in range(12)]
+    copy = "<p>The same story.</p><div><p>And its end.</p></div><table><tr><td>Yes</table>"
+    rows += [("http://b.example", f"<body>{menu}<h1>Copy {i}</h1>{copy}", f"Copy {i}\nThe same story.\nAnd its end.\nYes") for i in range(12)]
+    rows += [("http://c.example", f"<body><div>Welcome</div><p>Story {i}</p>", f"Story {i}") for i in range(4)]
+    rare = "<div>Seen on some pages</div>"
+    rows += [("http://d.example", f"<body>{rare if i < 12 else ''}<p>Story {i}</p>", f"{'Seen on some pages' if i < 12 else ''}\nStory {i}".strip()) for i in range(40)]
+    found = extract_pages(spark.createDataFrame(rows, "url string, html string, expected string")).collect()
+    assert len(found) == len(rows) and all(r["text"] == r["expected"] for r in found)
+
+
 def test_odd_markup_has_text(spark):
     # Made-up markup: very deep nesting, marked sections, and tags cut off at the end.
     pages = ["<div>" * 5000 + "deep", "<![if x]>a<![foo[ b ]]>c", "<p>d<![ x", "<p>e<a href='", "<![CDATA[f"]
