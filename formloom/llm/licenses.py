@@ -3,6 +3,9 @@
 Texts and templates are normalised to lower-case words.  A text's units are its lines, its
 paragraphs and the whole text.  With threshold t, a unit can only match a template if the numbers
 of their different word pairs are within a factor of t / (2 - t), so most templates are never compared.
+
+Notices inside a sentence or over several paragraphs are found in windows of words.  A window begins
+at a word pair of the template, where enough more of its pairs follow closely, and is about as long.
 """
 
 from __future__ import annotations
@@ -31,14 +34,46 @@ TEMPLATES = [
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
 ]
 NOT_WORDS = r"[^\p{L}\p{N}]+"
+# A word and what separates it from the next one.
+PIECE = r"[\p{L}\p{N}]+[^\p{L}\p{N}]*"
+# Different lengths of windows tried for a template.
+LENGTHS = 16
+
+
+def neighbours(words: Column) -> Column:
+    """All pairs of neighbouring words in order, each as one string."""
+    following = F.slice(words, F.lit(2), F.greatest(F.size(words) - 1, F.lit(0)))
+    return F.zip_with(F.slice(words, F.lit(1), F.size(following)), following, lambda a, b: F.concat_ws(" ", a, b))
 
 
 def word_pairs(text: Column) -> Column:
     """The different pairs of neighbouring words of a normalised text, each as one string."""
-    words = F.filter(F.split(F.lower(text), NOT_WORDS), lambda w: w != "")
-    following = F.slice(words, F.lit(2), F.greatest(F.size(words) - 1, F.lit(0)))
-    pairs = F.zip_with(F.slice(words, F.lit(1), F.size(following)), following, lambda a, b: F.concat_ws(" ", a, b))
-    return F.array_distinct(pairs)
+    return F.array_distinct(neighbours(F.filter(F.split(F.lower(text), NOT_WORDS), lambda w: w != "")))
+
+
+def window_starts(own: list[str], span: int, least: float) -> Column:
+    """Where in ``__pairs`` a match may begin; the template has ``span`` pairs, ``own`` are the different ones."""
+    pairs, need = F.array(*map(F.lit, own)), ceil(len(own) * least - 1e-9)
+    hits = F.filter(F.transform("__pairs", lambda p, i: F.when(F.array_contains(pairs, p), i)), lambda i: i.isNotNull())
+    near = F.transform(
+        F.array(hits),
+        lambda h: F.filter(h, lambda at, k: F.coalesce(F.get(h, k + (need - 1)) - at < int(span / least), F.lit(False))),
+    )
+    return F.when(F.size(F.array_intersect("__shared", pairs)) >= need, near[0])
+
+
+def best_window(own: list[str], span: int, least: float, starts: Column) -> Column:
+    """Coefficient, negative length and start of the window most like the template."""
+    low, high = ceil(len(own) * least - 1e-9), int(span / least)
+    lengths = {low + (high - low) * k // (LENGTHS - 1) for k in range(LENGTHS)} | {span}
+    pairs, sizes = F.array(*map(F.lit, own)), F.array(*map(F.lit, sorted(lengths)))
+    windows = F.flatten(F.transform(starts, lambda at: F.transform(sizes, lambda n: F.struct(
+        at.alias("at"), n.alias("n"), F.array_distinct(F.slice("__pairs", at + 1, n)).alias("pairs")
+    ))))
+    return F.array_max(F.transform(windows, lambda w: F.struct(
+        (2 * F.size(F.array_intersect(w["pairs"], pairs)) / (F.size(w["pairs"]) + len(own))).alias("dice"),
+        (-w["n"]).alias("less"), w["at"].alias("at"),
+    )))
 
 
 def anchor_words(templates: list[list[str]], least: float) -> list[str]:
@@ -63,13 +98,15 @@ def scan_licenses(
 ) -> DataFrame:
     """``docs`` with ``licenses``: the matched templates' names, coefficients and texts, best first.
 
-    Of each licence and document, the unit with the highest coefficient is returned, if it reaches
-    ``threshold``.  NULL, empty and one-word texts match nothing; every row and column stays, and
+    Of each licence and document, the unit or window with the highest coefficient is returned, if it
+    reaches ``threshold``.  NULL, empty and one-word texts match nothing; every row and column stays, and
     an existing column ``licenses`` is replaced.
     """
     spark = docs.sparkSession
     named = spark.createDataFrame(templates, "license string, body string")
-    known = [(r["license"], r["pairs"]) for r in named.select("license", word_pairs(F.col("body")).alias("pairs")).collect()]
+    ordered = neighbours(F.filter(F.split(F.lower("body"), NOT_WORDS), lambda w: w != ""))
+    bodies = named.select("license", word_pairs(F.col("body")).alias("pairs"), F.size(ordered).alias("span")).collect()
+    known, spans = [(r["license"], r["pairs"]) for r in bodies], [r["span"] for r in bodies]
     least = threshold / (2 - threshold)
     anchors = anchor_words([own for _, own in known], least)
 
@@ -83,19 +120,34 @@ def scan_licenses(
             count = F.size(pairs)
             fits = (count >= len(own) * least) & (count <= len(own) / least)
             dice = 2 * F.size(F.array_intersect(pairs, F.array(*map(F.lit, own)))) / (count + len(own))
-            hit = F.struct(dice.alias("dice"), F.lit(name).alias("license"), unit["unit"].alias("passage"))
+            hit = F.struct(dice.alias("dice"), F.lit(name).alias("license"), F.lit(1).alias("unit"), unit["unit"].alias("passage"))
             found.append(F.when(fits & (dice >= threshold), hit))
         return F.filter(F.array(*found), lambda m: m.isNotNull())
 
     units = F.array_distinct(F.concat(F.split(text, r"\n"), F.split(text, r"\n\s*\n"), F.array(text)))
     likely = F.filter(units, may_match)
     paired = F.transform(likely, lambda u: F.struct(u.alias("unit"), word_pairs(u).alias("pairs")))
-    every = F.sort_array(F.flatten(F.transform("__paired", matches)), asc=False)
+    words = F.transform("__pieces", lambda p: F.lower(F.regexp_replace(p, NOT_WORDS, "")))
+    shared = F.array_intersect("__pairs", F.array(*map(F.lit, sorted({p for _, own in known for p in own}))))
+    starts = F.array(*[window_starts(own, span, least) for (_, own), span in zip(known, spans, strict=True)])
+    windows = F.array(*[best_window(own, spans[k], least, F.col("__starts")[k]) for k, (_, own) in enumerate(known)])
+
+    def passage(window: Column, name: str) -> Column:
+        inside = F.array_join(F.slice("__pieces", window["at"] + 1, 1 - window["less"]), "")
+        hit = F.struct(window["dice"].alias("dice"), F.lit(name).alias("license"), F.lit(0).alias("unit"), F.regexp_replace(inside, r"\s+$", "").alias("passage"))
+        return F.when(window["dice"] >= threshold, hit)
+
+    placed = F.array(*[passage(F.col("__windows")[k], name) for k, (name, _) in enumerate(known)])
+    in_windows = F.filter(placed, lambda m: m.isNotNull())
+    every = F.sort_array(F.concat(F.flatten(F.transform("__paired", matches)), in_windows), asc=False)
     names = F.array_distinct(F.transform("__every", lambda m: m["license"]))
-    best = F.transform(names, lambda n: F.filter("__every", lambda m: m["license"] == n)[0])
+    best = F.transform(names, lambda n: F.filter("__every", lambda m: m["license"] == n)[0].dropFields("unit"))
     # Each step is a column of its own, so that Spark computes it once.
     steps = docs.withColumn("__paired", F.when(may_match(F.col(text)), paired))
+    steps = steps.withColumn("__pieces", F.when(F.col("__paired").isNotNull(), F.regexp_extract_all(text, F.lit(PIECE), F.lit(0))))
+    steps = steps.withColumn("__pairs", neighbours(words)).withColumn("__shared", shared)
+    steps = steps.withColumn("__starts", starts).withColumn("__windows", windows)
     scanned = steps.withColumn("__every", every).withColumn(
         "licenses", F.coalesce(best, F.array().cast("array<struct<dice:double,license:string,passage:string>>"))
     )
-    return scanned.drop("__paired", "__every")
+    return scanned.drop("__paired", "__pieces", "__pairs", "__shared", "__starts", "__windows", "__every")

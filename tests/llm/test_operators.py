@@ -16,7 +16,7 @@ from formloom.llm.components import connected_components
 from formloom.llm.decontamination import find_passages, remove_contaminated
 from formloom.llm.html_text import extract_pages, main_text
 from formloom.llm.language_id import fit_languages, identify_languages
-from formloom.llm.licenses import scan_licenses
+from formloom.llm.licenses import TEMPLATES, scan_licenses
 from formloom.llm.packing import pack_documents, plan_windows
 from formloom.llm.quality import fit_quality, score_quality
 from formloom.llm.sharding import shard_documents
@@ -267,3 +267,20 @@ def test_licenses(spark):
     rows = ["Text.\nReleased under the MIT License.\nMore", "the MIT of it", None, "", mit, "licensed under  CC BY-NC 4.0"]
     found = scan_licenses(spark.createDataFrame([(r,) for r in rows], "text string")).collect()
     assert [[m["license"] for m in r["licenses"]] for r in found] == [["MIT"], [], [], [], [], ["CC-BY-NC-4.0"]]
+
+
+def test_licenses_inside_longer_texts(spark):
+    # Made-up texts: a notice in a sentence, one over a line break, and a whole licence in paragraphs between other text.
+    body = next(b for name, b in TEMPLATES if name == "MIT" and len(b) > 500)
+    spaced = body.replace(" The above", "\n\nThe above").replace(" THE SOFTWARE IS", "\n\nTHE SOFTWARE IS")
+    other = made_up_text("en", 7, 3000)
+    rows = [
+        "This project was started in 2015 and is released under the MIT License.",
+        f"{other} It is licensed under\nthe MIT License, as said. {other}",
+        f"{other}\n\nCopyright (c) 2015 A. Person\n\n{spaced}\n\n{other}",
+        f"{other} under the law {other} a license",
+    ]
+    found = scan_licenses(spark.createDataFrame(list(enumerate(rows)), "i int, text string")).orderBy("i").collect()
+    assert [[(m["license"], m["dice"]) for m in r["licenses"]] for r in found] == [[("MIT", 1.0)]] * 3 + [[]]
+    assert found[0]["licenses"][0]["passage"] == "released under the MIT License."
+    assert found[2]["licenses"][0]["passage"] == spaced
