@@ -4,7 +4,7 @@ Words become numbers of the benchmark's vocabulary; every other word is 0.  Each
 documents is a shard with its own suffix array: the positions where a benchmark passage could
 begin, sorted by the words that follow.  Every suffix of every benchmark item is looked up by
 binary search.  Its range in the array lists all places where its first ``window`` words occur
-verbatim, and runs of overlapping windows are the longest matches.
+verbatim.  Windows that follow each other in the document and in the item form the longest matches.
 """
 
 from __future__ import annotations
@@ -36,20 +36,18 @@ class PassageIndex:
 
     vocabulary: dict[bytes, int]
     pairs: np.ndarray  # sorted codes of the first two words of each window
-    by_length: dict[int, tuple[np.ndarray, list[list[int]]]]  # window length: sorted keys, items of each key
+    by_length: dict[int, tuple[np.ndarray, list[list[tuple[int, int]]]]]  # window length: sorted keys, (item, place in it) of each key
     items: list[str]
 
     @classmethod
     def build(cls, rows: list[tuple[str, bytes]], window: int) -> PassageIndex:
         vocabulary: dict[bytes, int] = {}
-        found: dict[int, dict[tuple[int, ...], list[int]]] = {}
+        found: dict[int, dict[tuple[int, ...], list[tuple[int, int]]]] = {}
         for number, (_, text) in enumerate(rows):
             ids = [vocabulary.setdefault(w, len(vocabulary) + 1) for w in words_of(text)]
             size = min(window, len(ids))
             for i in range(len(ids) - size + 1 if size else 0):
-                owners = found.setdefault(size, {}).setdefault(tuple(ids[i : i + size]), [])
-                if number not in owners:
-                    owners.append(number)
+                found.setdefault(size, {}).setdefault(tuple(ids[i : i + size]), []).append((number, i))
         by_length, pairs = {}, []
         for size, windows in found.items():
             keys = np.array(list(windows), ">u4").reshape(-1, size)
@@ -59,8 +57,8 @@ class PassageIndex:
                 pairs.append(keys[:, 0].astype(np.int64) << 32 | keys[:, 1])
         return cls(vocabulary, np.unique(np.concatenate(pairs or [np.zeros(0, np.int64)])), by_length, [r[0] for r in rows])
 
-    def search(self, shard: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """(position, length, item number) of every window that occurs in the shard."""
+    def search(self, shard: np.ndarray) -> Iterator[tuple[int, int, tuple[int, int]]]:
+        """(position, length, (item number, place in the item)) of every window that occurs in the shard."""
         first, second = shard[:-1].astype(np.int64), shard[1:]
         for size, (keys, owners) in self.by_length.items():
             if len(shard) < size:
@@ -90,15 +88,20 @@ def _as_keys(rows: np.ndarray) -> np.ndarray:
     return rows.view(f"S{4 * rows.shape[1]}").ravel()
 
 
-def _longest(hits: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
-    """(item, start, length) of the runs that overlapping windows of one item form."""
+def _longest(hits: list[tuple[int, int, tuple[int, int]]]) -> list[tuple[int, int, int]]:
+    """(item, start, length) of the runs of words that the document and one item have in common."""
     runs: list[list[int]] = []
-    for item, start, size in sorted((i, p, n) for p, n, i in hits):
-        if runs and runs[-1][0] == item and start <= runs[-1][2]:
-            runs[-1][2] = max(runs[-1][2], start + size)
+    for item, shift, start, size in sorted((i, p - at, p, n) for p, n, (i, at) in hits):
+        if runs and runs[-1][:2] == [item, shift] and start <= runs[-1][3]:
+            runs[-1][3] = max(runs[-1][3], start + size)
         else:
-            runs.append([item, start, start + size])
-    return [(item, start, end - start) for item, start, end in runs]
+            runs.append([item, shift, start, start + size])
+    longest: list[tuple[int, int, int]] = []
+    # Of runs that lie within another one of the same item, as repeated words give, only the longest stays.
+    for item, start, less in sorted((item, start, -end) for item, _, start, end in runs):
+        if not (longest and longest[-1][0] == item and -less <= longest[-1][1] + longest[-1][2]):
+            longest.append((item, start, -less - start))
+    return longest
 
 
 def _matches(text: Column, index: PassageIndex) -> Column:
@@ -111,7 +114,7 @@ def _matches(text: Column, index: PassageIndex) -> Column:
 
         def close() -> None:
             ends = np.cumsum([n + 1 for n in sizes])
-            hits: list[list[tuple[int, int, int]]] = [[] for _ in sizes]
+            hits: list[list[tuple[int, int, tuple[int, int]]]] = [[] for _ in sizes]
             for position, size, item in index.search(np.concatenate(shard)) if shard else ():
                 doc = int(np.searchsorted(ends, position, "right"))
                 hits[doc].append((position - int(ends[doc]) + sizes[doc] + 1, size, item))

@@ -120,6 +120,15 @@ def test_benchmark_passages(spark, docs):
     assert remove_contaminated(docs, bench.limit(0)).count() == docs.count()
 
 
+def test_separate_passages_are_not_joined(spark):
+    # A made-up item, two passages of which stand side by side in the document.
+    words = [f"w{i}" for i in range(40)]
+    bench = spark.createDataFrame([("a", " ".join(words))], "item_id string, text string")
+    doc = spark.createDataFrame([(" ".join(words[20:30] + words[:11]),)], "text string")
+    found = find_passages(doc, bench).first()["matches"]
+    assert [(m["start"], m["length"]) for m in found] == [(0, 10), (10, 11)]
+
+
 def test_packing_round_trip(spark, docs):
     from tokenizers import Tokenizer
 
