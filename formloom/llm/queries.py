@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from formloom.llm.decontamination import find_passages, hit_words
 from formloom.llm.language_id import fit_languages, identify_languages
 from formloom.llm.html_text import extract_pages
+from formloom.llm.merkle import document_leaves, merkle_proofs
 from formloom.llm.packing import pack_documents
 from formloom.llm.licenses import scan_licenses
 from formloom.llm.quality import fit_quality, score_quality
@@ -110,3 +111,16 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", best["license"].alias("license"), best["dice"].alias("dice"), F.size("licenses").alias("n_licenses"), "licenses"
     )
+
+
+def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle proof of every document, checked against texts of which a third were put in lower case."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    tampered = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, F.lit(False))
+    proofs = merkle_proofs(document_leaves(docs, tampered), "lang", ["doc_id"])
+    digits = {c: F.lower(F.hex(c)) for c in ("leaf", "subroot", "root", "folded_root")}
+    return proofs.select(
+        "doc_id", digits["leaf"].alias("leaf"), digits["subroot"].alias("subroot"), digits["root"].alias("root"),
+        F.sha2(F.lower(F.hex("siblings")), 256).alias("proof_sha256"), digits["folded_root"].alias("folded_root"),
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
