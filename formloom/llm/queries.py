@@ -13,6 +13,7 @@ from formloom.llm.html_text import extract_pages
 from formloom.llm.merkle import document_leaves, merkle_proofs
 from formloom.llm.packing import pack_documents
 from formloom.llm.licenses import scan_licenses
+from formloom.llm.phrases import collocations
 from formloom.llm.quality import fit_quality, score_quality
 from formloom.llm.sharding import shard_documents
 from formloom.llm.simhash import near_duplicate_groups
@@ -124,3 +125,8 @@ def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.lower(F.hex("siblings")), 256).alias("proof_sha256"), digits["folded_root"].alias("folded_root"),
         (F.col("folded_root") == F.col("root")).alias("verified"),
     )
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest collocations of each language, among phrases that occur 100 times or more."""
+    return collocations(spark.read.parquet(f"{data_dir}/documents.parquet"), minimum=100, top=2000)
