@@ -12,7 +12,7 @@ lie between any two different windows: a frequent word or word pair is divided l
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
@@ -26,17 +26,21 @@ from pyspark.sql import functions as F
 from formloom.llm.tables import stored
 
 TRIE_WINDOWS = 1_500_000  # different windows that a task's trie may hold
-CONTAINER_WINDOWS = 4_096  # different windows in a container before it bursts
+CONTAINER_WINDOWS = 1 << 16  # different windows in a container before it bursts
 PART_WORDS = 2_000_000  # words of a prefix partition
 BORDER_SAMPLES = 100  # windows looked at for each border
 BLOCK_BYTES = 1 << 20
+BLOCK_WORDS = 200_000  # words entered into a trie at once
 PIECE_ENDS = bytes.maketrans(b".,;:!?\x0b\x0c\r", b"\n" * 9)
 Border = tuple[int, int, int]
 
 
-class Branch(dict):
+class Branch(defaultdict):
     """A burst container: second word id -> container."""
 
+    def __init__(self):
+        super().__init__(Counter)
+
 
 def words_of(text: str, length: int) -> Iterator[list[bytes]]:
     """Lower-case words of a text in blocks; ``length - 1`` empty words follow each piece."""
@@ -65,58 +69,83 @@ class PhraseTrie:
 
     def clear(self) -> None:
         self.roots.clear()
+        self.waiting: dict[str, list[bytes]] = defaultdict(list)
         self.ids: dict[bytes, int] = defaultdict()
         self.ids.default_factory = self.ids.__len__
         self.ids[b""] = 0  # fills up the windows at the end of a piece
+        self.hashes = np.zeros(0, np.uint32)
         self.windows = 0
 
     def add(self, lang: str, words: list[bytes]) -> None:
-        """Enter the window that begins at each word."""
-        ids = np.fromiter(map(self.ids.__getitem__, words), np.uint32, len(words))
-        data, root, width = ids.tobytes(), self.roots[lang], 4 * self.length
-        numbers = ids.tolist()
-        for i, first in enumerate(numbers):
-            if first:
-                start, box = 4 * i, root.get(first)
-                if box is None:
-                    box = root[first] = {}
-                if box.__class__ is Branch:
-                    box = box.setdefault(numbers[i + 1], {})
-                    key = data[start + 8 : start + width]
-                else:
-                    key = data[start + 4 : start + width]
-                box[key] = box.get(key, 0) + 1
+        """Enter the window that begins at each word, sooner or later."""
+        waiting = self.waiting[lang]
+        waiting += words
         self.windows += len(words)
+        if len(waiting) > BLOCK_WORDS:
+            self._enter(lang)
+
+    def _enter(self, lang: str) -> None:
+        """Count all waiting windows, those that begin with the same words together."""
+        words = self.waiting.pop(lang)
+        ids = np.fromiter(map(self.ids.__getitem__, words), np.uint32, len(words))
+        starts = np.flatnonzero(ids)
+        if not len(starts):
+            return
+        prefix = ids[starts].astype(np.uint64) << np.uint64(32) | ids[starts + 1]
+        order = np.argsort(prefix, kind="stable")
+        prefix, windows = prefix[order], ids[starts[order, None] + np.arange(1, self.length)]
+        root, firsts = self.roots[lang], prefix >> np.uint64(32)
+        keys = windows.view(f"V{4 * self.length - 4}").ravel().tolist()
+        bounds = [0, *(np.flatnonzero(np.diff(firsts)) + 1).tolist(), len(keys)]
+        for first, start, end in zip(firsts[bounds[:-1]].tolist(), bounds, bounds[1:], strict=False):
+            box = root.get(first)
+            if box is None:
+                box = root[first] = Counter()
+            if box.__class__ is not Branch:
+                box.update(keys[start:end])
+                continue
+            seconds = windows[start:end, 0]
+            inner = [0, *(np.flatnonzero(np.diff(seconds)) + 1).tolist(), end - start]
+            rest = np.ascontiguousarray(windows[start:end, 1:]).view(f"V{4 * self.length - 8}").ravel().tolist()
+            for second, low, high in zip(seconds[inner[:-1]].tolist(), inner, inner[1:], strict=False):
+                box[second].update(rest[low:high])
 
     def settle(self) -> int:
-        """Burst large containers; returns how many different windows the trie holds."""
+        """Enter what waits and burst large containers; returns how many different windows the trie holds."""
+        for lang in list(self.waiting):
+            self._enter(lang)
         self.windows = 0
         for root in self.roots.values():
-            for first, box in root.items():
-                if box.__class__ is not Branch and len(box) > CONTAINER_WINDOWS:
-                    branch = root[first] = Branch()
-                    for key, count in box.items():
-                        second = int.from_bytes(key[:4], "little")
-                        branch.setdefault(second, {})[key[4:]] = count
-                self.windows += _size(root[first])
+            for first in [x for x, box in root.items() if len(box) > CONTAINER_WINDOWS and box.__class__ is not Branch]:
+                branch = Branch()
+                for key, count in root[first].items():
+                    branch[int.from_bytes(key[:4], "little")][key[4:]] = count
+                root[first] = branch
+            self.windows += int(_sizes(root).sum())
         return self.windows
 
-    def take_largest(self, until: int) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
-        """Remove the largest subtrees until ``until`` windows are left: (language, windows, counts)."""
-        ranked = sorted(((_size(box), lang, first) for lang, root in self.roots.items() for first, box in root.items()), reverse=True)
-        taken: dict[str, list[int]] = defaultdict(list)
-        for size, lang, first in ranked:
-            if self.windows <= until:
-                break
-            taken[lang].append(first)
-            self.windows -= size
-        for lang, firsts in taken.items():
-            subtrees = [(first, self.roots[lang].pop(first)) for first in firsts]
+    def take_largest(self, share: float) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+        """Remove each language's largest subtrees, with ``share`` of its windows: (language, windows, counts)."""
+        for lang, root in self.roots.items():
+            sizes = _sizes(root)
+            largest = np.argsort(-sizes, kind="stable")
+            enough = np.searchsorted(np.cumsum(sizes[largest]), share * sizes.sum()) + 1
+            firsts = np.fromiter(root, np.int64, len(root))[largest[:enough]].tolist()
+            if not firsts:
+                continue
+            subtrees = [(first, root.pop(first)) for first in firsts]
             plain = [((first,), box) for first, box in subtrees if box.__class__ is not Branch]
             burst = [((first, second), box) for first, branch in subtrees if branch.__class__ is Branch for second, box in branch.items()]
             parts = [self._table(boxes) for boxes in (plain, burst) if boxes]
             yield lang, np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
 
+    def vocabulary(self) -> tuple[list[bytes], np.ndarray]:
+        """All words by id, and their hashes."""
+        words = list(self.ids)
+        new = words[len(self.hashes) :]
+        self.hashes = np.append(self.hashes, np.fromiter(map(word_hash, new), np.uint32, len(new)))
+        return words, self.hashes
+
     def _table(self, boxes: list[tuple[tuple[int, ...], dict[bytes, int]]]) -> tuple[np.ndarray, np.ndarray]:
         """Windows and counts of containers whose prefixes have one length."""
         sizes = [len(box) for _, box in boxes]
@@ -126,8 +155,13 @@ class PhraseTrie:
         return np.hstack([prefixes, keys.reshape(len(prefixes), -1)]), counts
 
 
-def _size(box: dict) -> int:
-    return sum(map(len, box.values())) if box.__class__ is Branch else len(box)
+def _sizes(root: dict[int, dict]) -> np.ndarray:
+    """Number of windows in each subtree."""
+    sizes = np.fromiter(map(len, root.values()), np.int64, len(root))
+    for i, box in enumerate(root.values()):
+        if box.__class__ is Branch:
+            sizes[i] = sum(map(len, box.values()))
+    return sizes
 
 
 def word_hash(word: bytes) -> int:
@@ -142,16 +176,22 @@ def order_keys(lang: str, hashes: np.ndarray) -> list[np.ndarray]:
     return [columns[i] << np.uint64(32) | columns[i + 1] for i in (0, 2, 4)]
 
 
-def sorted_runs(lang: str, vocabulary: list[bytes], windows: np.ndarray, counts: np.ndarray, borders: list[Border]) -> Iterator[dict]:
+def sorted_runs(
+    lang: str, vocabulary: list[bytes], hashes: np.ndarray, windows: np.ndarray, counts: np.ndarray, borders: list[Border]
+) -> Iterator[dict]:
     """The windows in global order, cut at the borders; each run has its own list of words."""
-    hashes = np.fromiter(map(word_hash, vocabulary), np.uint32, len(vocabulary))
     keys = order_keys(lang, hashes[windows])
-    order = np.lexsort(keys[::-1])
-    keys, windows, counts = [k[order] for k in keys], windows[order], counts[order]
+    order = np.argsort(keys[0])
+    leading = keys[0][order]
+    for value in {border[0] for border in borders}:  # the other words matter only beside a border
+        low, high = np.searchsorted(leading, np.array([value, value + 1], np.uint64))
+        order[low:high] = order[low:high][np.lexsort([k[order[low:high]] for k in keys[:0:-1]])]
+    windows, counts = windows[order], counts[order]
 
     def key(i: int) -> Border:
-        return int(keys[0][i]), int(keys[1][i]), int(keys[2][i])
+        return int(keys[0][order[i]]), int(keys[1][order[i]]), int(keys[2][order[i]])
 
+    # With a border of its own leading words, a run begins at its smallest window; else any window tells its part.
     part, start = bisect_left(borders, (*key(0)[:2], key(0)[2] + 1)), 0
     while start < len(windows):
         end = bisect_left(range(len(windows)), borders[part], lo=start, key=key) if part < len(borders) else len(windows)
@@ -189,10 +229,10 @@ def count_windows(batches: Iterable[pa.RecordBatch], length: int, borders: list[
     """Sorted runs of the windows of all texts in ``batches`` of (lang, text)."""
     trie = PhraseTrie(length)
 
-    def spill(until: int) -> Iterator[pa.RecordBatch]:
-        vocabulary = list(trie.ids)
-        for lang, windows, counts in trie.take_largest(until):
-            for run in sorted_runs(lang, vocabulary, windows, counts, borders):
+    def spill(share: float) -> Iterator[pa.RecordBatch]:
+        vocabulary, hashes = trie.vocabulary()
+        for lang, windows, counts in trie.take_largest(share):
+            for run in sorted_runs(lang, vocabulary, hashes, windows, counts, borders):
                 yield pa.RecordBatch.from_pylist([run], RUN)
 
     for batch in batches:
@@ -202,11 +242,11 @@ def count_windows(batches: Iterable[pa.RecordBatch], length: int, borders: list[
                 if trie.windows > budget and trie.settle() > budget / 2:
                     # The word ids go with the last subtree, so a growing vocabulary empties the trie.
                     crowded = len(trie.ids) > budget
-                    yield from spill(0 if crowded else budget // 4)
+                    yield from spill(1 if crowded else 0.8)
                     if crowded:
                         trie.clear()
     trie.settle()
-    yield from spill(0)
+    yield from spill(1)
 
 
 def merge_runs(runs: pa.Table, length: int, borders: list[Border], minimum: int) -> pa.Table:
@@ -232,7 +272,8 @@ def merge_runs(runs: pa.Table, length: int, borders: list[Border], minimum: int)
             counts.append(n)
         windows, n = np.hstack(tables), np.concatenate(counts)
         del tables, counts
-        order = np.lexsort(windows[::-1])
+        joined = [windows[k].astype(np.uint64) << np.uint64(32) | windows[min(k + 1, length - 1)] for k in range(0, length, 2)]
+        order = np.lexsort(joined[::-1])
         windows, n = windows[:, order], n[order]
         vocabulary = list(ids)
         hashes = np.fromiter(map(word_hash, vocabulary), np.uint32, len(vocabulary))
