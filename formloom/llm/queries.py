@@ -11,6 +11,7 @@ from formloom.llm.decontamination import find_passages, hit_words
 from formloom.llm.language_id import fit_languages, identify_languages
 from formloom.llm.html_text import extract_pages
 from formloom.llm.merkle import document_leaves, merkle_proofs
+from formloom.llm.jaccard import jaccard_groups
 from formloom.llm.packing import pack_documents
 from formloom.llm.licenses import scan_licenses
 from formloom.llm.phrases import collocations
@@ -130,3 +131,9 @@ def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2000 strongest collocations of each language, among phrases that occur 100 times or more."""
     return collocations(spark.read.parquet(f"{data_dir}/documents.parquet"), minimum=100, top=2000)
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their different four-word sequences."""
+    groups = jaccard_groups(spark.read.parquet(f"{data_dir}/documents.parquet"), words=4, percent=85)
+    return groups.select("doc_id", F.col("n").alias("n_shingles"), "component_id")
