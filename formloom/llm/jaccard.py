@@ -7,8 +7,8 @@ overlaps decides on the pair.
 
 Two sets can only be similar if they share one of their first n-grams (the prefix), so these name the
 candidates.  The members of a group of near copies are not paired with each other: each is first compared with
-one member for every n-gram of its prefix, and only sets that are still unconnected are paired.
-That gives the same groups as comparing all pairs.
+one member for every n-gram of its prefix, and only sets that are still unconnected are paired,
+unless bit sketches tell that they differ too much.  That gives the same groups as comparing all pairs.
 
 N-grams are 48-bit hashes, which two different n-grams of a pair of sets practically never share.
 """
@@ -33,7 +33,8 @@ BATCH_GRAMS = 1_000_000
 FRAGMENT_GRAMS = 2_000_000
 SAMPLE_DOCUMENTS = 2_000
 SAMPLE_SHARE = 0.005  # n-grams in this share of the sampled documents are dealt by document
-LEADERS = 2  # rounds in which every set is compared with one of each candidate list
+SKETCH_WORDS = 8
+LEADERS = 3  # rounds in which every set is compared with one of each candidate list
 OVERLAP_FRAGMENTS = 4
 
 
@@ -170,6 +171,28 @@ def _enough(shared: Column, other: Column, percent: int) -> Column:
     return 100 * shared >= percent * other
 
 
+def sketch(grams: Column) -> Column:
+    """Parity bits of a set: two sets differ in at least as many n-grams as their sketches in bits."""
+
+    def word(i: int) -> Column:
+        def flip(bits: Column, g: Column) -> Column:
+            own = F.shiftright(g, 6).bitwiseAND(F.lit(SKETCH_WORDS - 1)) == i
+            return bits.bitwiseXOR(F.when(own, F.call_function("shiftleft", F.lit(1).cast("long"), g.bitwiseAND(F.lit(63)).cast("int"))).otherwise(F.lit(0).cast("long")))
+
+        return F.aggregate(grams, F.lit(0).cast("long"), flip)
+
+    return F.array(*[word(i) for i in range(SKETCH_WORDS)])
+
+
+def may_be_similar(a: str, b: str, percent: int) -> Column:
+    """False for sets (structs of ``n``, ``alone`` and ``sketch``) that must differ in too many n-grams."""
+    x, y = F.col(a), F.col(b)
+    differ = x["alone"] + y["alone"]
+    for i in range(SKETCH_WORDS):
+        differ += F.bit_count(x["sketch"][i].bitwiseXOR(y["sketch"][i]))
+    return differ * (100 + percent) <= (x["n"] + y["n"]) * (100 - percent)
+
+
 def partial_overlaps(pairs: DataFrame, segments: DataFrame) -> DataFrame:
     """(a, b, na, nb, shared) of the pairs: the overlaps counted in each fragment, summed."""
     left = segments.select(F.col("key").alias("a"), "fragment", F.col("grams").alias("x"))
@@ -197,27 +220,30 @@ def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
     # At least percent % of the whole set must be shared, so one shared n-gram is among the first ones.
     needed = F.ceil(F.col("n") * percent / F.lit(100)).cast("int")
     prefix = F.slice("grams", 1, F.size("grams") - needed + 1)
-    postings = stored(sets.select("key", "n", F.explode(prefix).alias("gram")), "postings")
+    postings = stored(sets.select("key", F.explode(prefix).alias("gram")), "postings")
+    traits = stored(
+        sets.select("key", F.struct("n", (F.col("n") - F.size("grams")).alias("alone"), sketch(F.col("grams")).alias("sketch")).alias("set")), "traits"
+    )
     groups = sets.select("key", F.col("key").alias("component"))
     links = None
     for turn in range(LEADERS + 1):
-        known = postings.join(groups, "key")
+        member = F.struct("key", "component", "set")
+        known = postings.join(groups.join(traits, "key"), "key").select("gram", "component", member.alias("a"))
         spans = known.groupBy("gram").agg(
-            F.min("component").alias("low"), F.max("component").alias("high"),
-            F.min(F.struct(F.xxhash64("key", F.lit(turn)).alias("draw"), "key", "n", "component")).alias("leader"),
-        ).where("low < high")
+            F.min("component").alias("low"),
+            F.max("component").alias("high"),
+            F.min(F.struct(F.xxhash64("a.key", F.lit(turn)).alias("draw"), "a")).alias("leader"),
+        )
+        spans = spans.where("low < high")
         if turn < LEADERS:
-            met = known.join(spans, "gram").select(
-                F.col("key").alias("a"), F.col("n").alias("na"), F.col("component").alias("ca"),
-                F.col("leader.key").alias("b"), F.col("leader.n").alias("nb"), F.col("leader.component").alias("cb"),
-            )
+            met, apart = known.join(spans.select("gram", F.col("leader.a").alias("b")), "gram"), F.lit(True)
         else:
-            rest = known.join(spans.select("gram"), "gram")
-            a = rest.select("gram", F.col("key").alias("a"), F.col("n").alias("na"), F.col("component").alias("ca"))
-            b = rest.select("gram", F.col("key").alias("b"), F.col("n").alias("nb"), F.col("component").alias("cb"))
-            met = a.join(b, "gram").where("a < b")
-        close = _enough(F.least("na", "nb"), F.greatest("na", "nb"), percent)
-        pairs = met.where((F.col("ca") != F.col("cb")) & close).select("a", "b", "na", "nb").distinct()
+            rest = known.join(spans.select("gram"), "gram", "left_semi").drop("component")
+            met, apart = rest.join(rest.withColumnRenamed("a", "b"), "gram"), F.col("a.key") < F.col("b.key")
+        met = met.where(apart & (F.col("a.component") != F.col("b.component")) & may_be_similar("a.set", "b.set", percent))
+        pairs = met.select(
+            F.col("a.key").alias("a"), F.col("b.key").alias("b"), F.col("a.set.n").alias("na"), F.col("b.set.n").alias("nb")
+        ).distinct()
         overlaps = partial_overlaps(stored(pairs, "pairs"), segments)
         similar = _enough(F.col("shared"), F.col("na") + F.col("nb") - F.col("shared"), percent)
         found = stored(overlaps.where(similar).select("a", "b"), "links")
