@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formloom.llm.linear import byte_ngrams, fit_hinge, labelled_sample, squash
+from formloom.llm.linear import byte_ngrams, fit_hinge, labelled_sample, sampled_features, squash
 
 UNDETERMINED = "und"
 
@@ -96,19 +96,23 @@ def fit_languages(
     Rows without text, letters or language teach nothing.  Without any usable row, the model
     predicts ``und`` for every text.
     """
-    sample = labelled_sample(labelled, text, lang, per_language).collect()
-    rows = sorted((r[lang], r[text]) for r in sample if LETTER.search(r[text]))
-    languages = sorted({r[0] for r in rows})
+    letters = F.col(text).rlike(r"\p{L}") & F.col(lang).isNotNull()
+    texts = labelled.where(letters).select(F.col(text).alias("text"), F.col(lang).alias("label"), F.xxhash64(text).alias("text_hash"))
+
+    def counted(body: str) -> tuple[np.ndarray, np.ndarray]:
+        counts = np.bincount(_grams(body), minlength=1 << BITS)
+        return np.flatnonzero(counts), counts[counts > 0]
+
+    sample = sampled_features(texts.drop("label"), labelled_sample(texts, "label", per_language), "label", counted)
+    rows = [label for label, *_ in sample]
+    languages = sorted(set(rows))
     families = {x: family_of.get(x, x) for x in languages}
     examples = []
-    for _, body in rows:
-        counts = np.bincount(_grams(body), minlength=1 << BITS)
-        ids = np.flatnonzero(counts)
-        values = np.sqrt(counts[ids])
+    for _, ids, counts in sample:
+        values = np.sqrt(counts)
         examples.append((ids, values / np.sqrt(values @ values)))
-    del sample
-    groups = {"family:" + f: [i for i, r in enumerate(rows) if families[r[0]] == f] for f in set(families.values())}
-    groups |= {x: [i for i, r in enumerate(rows) if r[0] == x] for x in languages}
+    groups = {"family:" + f: [i for i, r in enumerate(rows) if families[r] == f] for f in set(families.values())}
+    groups |= {x: [i for i, r in enumerate(rows) if r == x] for x in languages}
     pairs = [("family:" + a, "family:" + b) for a, b in combinations(sorted(set(families.values())), 2)]
     pairs += [(a, b) for a, b in combinations(languages, 2) if families[a] == families[b]]
     weights = np.zeros((1 << BITS, len(pairs)), np.float32)

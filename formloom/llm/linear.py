@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_LABELS = 500
 FNV_PRIME = np.uint32(16777619)
 
 
@@ -24,21 +24,38 @@ def byte_ngrams(data: bytes, sizes: Sequence[int], bits: int) -> np.ndarray:
     return np.concatenate(found)
 
 
-def labelled_sample(rows: DataFrame, text: str, label: str, per_label: int) -> DataFrame:
-    """About ``per_label`` different texts of each label, chosen by a hash of the text.
+def labelled_sample(rows: DataFrame, label: str, per_label: int, text_hash: str = "text_hash") -> DataFrame:
+    """About ``per_label`` different texts of each label: (text_hash, label), chosen by the hash.
 
-    Copies of a text count once, so a large group of copies cannot fill the sample.  Labels
-    beyond the ``MAX_LABELS`` most frequent are left out.  The result has at most
-    ``2 * per_label`` rows per label and is small enough for the Spark driver.
+    ``rows`` holds the hash of each text and its label, so no text is moved.  Copies of a text count
+    once, so a large group of copies cannot fill the sample.  No label is left out.
     """
-    known = rows.where(F.col(text).isNotNull() & F.col(label).isNotNull())
-    counts = known.groupBy(label).count().orderBy(F.desc("count"), label).limit(MAX_LABELS).collect()
-    if not counts:
-        return known.select(text, label).limit(0)
-    rates = F.create_map(*[F.lit(x) for r in counts for x in (r[0], min(1.0, per_label / r[1]))])
-    draw: Column = F.pmod(F.xxhash64(text, F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
-    chosen = known.where(draw < F.try_element_at(rates, F.col(label)))
-    return chosen.select(text, label).distinct().limit(2 * per_label * len(counts))
+    known = rows.where(F.col(text_hash).isNotNull() & F.col(label).isNotNull()).select(text_hash, label)
+    sizes = known.groupBy(label).count()
+    draw: Column = F.pmod(F.xxhash64(text_hash, F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
+    return known.join(sizes, label).where(draw < per_label / F.col("count")).select(text_hash, label).distinct()
+
+
+def sampled_features(
+    texts: DataFrame, chosen: DataFrame, label: str, features: Callable[[str], tuple[np.ndarray, np.ndarray]]
+) -> list[tuple[object, np.ndarray, np.ndarray]]:
+    """(label, feature ids, counts) of the ``chosen`` texts, in a fixed order.
+
+    ``texts`` has the columns ``text`` and ``text_hash``.  Features are computed where the texts are, since a text
+    may be very long; what reaches the Spark driver is bounded by the number of possible features.
+    """
+
+    @F.arrow_udf("struct<ids binary, counts binary>")
+    def extract(column: pa.Array) -> pa.Array:
+        found = [features(x.as_py()) for x in column]
+        parts = [pa.array([f[k].astype("<i4").tobytes() for f in found], pa.binary()) for k in (0, 1)]
+        return pa.StructArray.from_arrays(parts, ["ids", "counts"])
+
+    named = chosen.withColumnRenamed("text_hash", "__hash")
+    members = texts.join(F.broadcast(named), F.col("text_hash") == F.col("__hash"))
+    once = members.groupBy("text_hash", label).agg(F.any_value("text").alias("text"))
+    rows = sorted(once.select("text_hash", label, extract("text").alias("f")).collect(), key=lambda r: (str(r[label]), r["text_hash"]))
+    return [(r[label], np.frombuffer(r["f"]["ids"], "<i4"), np.frombuffer(r["f"]["counts"], "<i4")) for r in rows]
 
 
 def fit_hinge(

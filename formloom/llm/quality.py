@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formloom.llm.linear import byte_ngrams, fit_hinge, labelled_sample, squash
+from formloom.llm.linear import byte_ngrams, fit_hinge, labelled_sample, sampled_features, squash
+from formloom.llm.tables import stored
 
 BITS = 18
 CHARACTER_SIZES = (2, 3, 4)
@@ -65,18 +66,23 @@ class QualityModel:
 
 
 def fit_quality(
-    labelled: DataFrame, text: str = "text", label: str = "quality", per_label: int = 3000, smoothing: float = 1.0
+    docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality", per_label: int = 3000, smoothing: float = 1.0
 ) -> QualityModel:
-    """Fit on about ``per_label`` texts of each label (1 good, 0 bad) in ``labelled``.
+    """Fit on about ``per_label`` texts of each label: ``labels`` has 1 (good) or 0 (bad) for keys of ``docs``.
 
     Rows without text or label teach nothing.  If one of the labels has no rows, every text
     scores alike: near 1 if only good texts are known, near 0 if only bad ones, else 0.5.
     """
-    sample = labelled_sample(labelled.where(F.col(label).isin(0, 1)), text, label, per_label).collect()
-    rows = sorted((int(r[label]), r[text]) for r in sample)
-    good = np.array([r[0] == 1 for r in rows], bool)
-    features = [indicators(r[1]).astype(np.int32) for r in rows]
-    del sample, rows
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(text).alias("text_hash")).where("text IS NOT NULL")
+    known = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label")).where("label IN (0, 1)").distinct()
+    labelled = stored(texts.select("key", "text_hash").join(known, "key"), "labelled")
+
+    def found(body: str) -> tuple[np.ndarray, np.ndarray]:
+        return indicators(body), np.zeros(0)
+
+    sample = sampled_features(texts, labelled_sample(labelled, "label", per_label), "label", found)
+    good = np.array([kind == 1 for kind, *_ in sample], bool)
+    features = [ids for _, ids, _ in sample]
     size = 1 << BITS
     if good.all() or not good.any():
         return QualityModel(np.zeros(size, np.float32), 0.0 if not len(good) else 2.0 if good[0] else -2.0)

@@ -35,17 +35,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
-def labelled_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts and quality labels of the documents that classifiers may learn from."""
-    known = labels.select("doc_id", "quality").where(F.col("quality").isNotNull()).distinct()
-    return docs.select("doc_id", "text").where(~held_out()).join(known, "doc_id").select("text", "quality")
-
-
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document and whether it passes, with its held-out flag."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    scored = score_quality(docs.select("doc_id", "text"), fit_quality(labelled_quality(docs, labels)))
+    scored = score_quality(docs.select("doc_id", "text"), fit_quality(docs.where(~held_out()), labels))
     return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
 
 

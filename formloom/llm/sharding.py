@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formloom.llm.tables import numbered, stored
@@ -48,7 +48,8 @@ def kd_shards(
     open_nodes = {0: leaves} if leaves > 1 else {}  # first shard of a node: its number of shards
     while open_nodes:
         cuts = _cuts(placed, open_nodes, len(places), size)
-        table = rows.sparkSession.createDataFrame(
+        table = _small_table(
+            rows.sparkSession,
             [(n, axis, cut, n + open_nodes[n] // 2) for n, (axis, cut) in cuts.items()],
             "shard int, __axis int, __cut long, __right int",
         )
@@ -62,6 +63,13 @@ def kd_shards(
     return placed.drop("__places", "__tie")
 
 
+def _small_table(spark: SparkSession, rows: list[tuple[int, ...]], schema: str) -> DataFrame:
+    """Rows of whole numbers as literals of the plan, which no Python worker has to read."""
+    names_and_types = [column.split() for column in schema.split(", ")]
+    items = [F.struct(*[F.lit(x).cast(kind).alias(name) for x, (name, kind) in zip(row, names_and_types, strict=True)]) for row in rows]
+    return spark.range(1).select(F.inline(F.array(*items)))
+
+
 def _coordinate() -> Column:
     """A row's place on its node's axis, then its text and row keys, as one number."""
     return F.shiftleft(F.element_at("__places", F.col("__axis") + 1), TEXT_BITS + ROW_BITS) + F.col("__tie")
@@ -80,7 +88,8 @@ def _cuts(placed: DataFrame, nodes: dict[int, int], axes: int, size: str) -> dic
     while search:
         step = min(STEP_BITS, shift)
         shift -= step
-        table = placed.sparkSession.createDataFrame(
+        table = _small_table(
+            placed.sparkSession,
             [(n, axis[n], low, low + (1 << (shift + step))) for n, (low, _) in search.items()],
             "shard int, __axis int, __low long, __high long",
         )

@@ -16,9 +16,11 @@ from formloom.llm.components import connected_components
 from formloom.llm.decontamination import find_passages, remove_contaminated
 from formloom.llm.html_text import extract_pages, main_text
 from formloom.llm.language_id import fit_languages, identify_languages
+from formloom.llm.linear import labelled_sample
 from formloom.llm.licenses import TEMPLATES, scan_licenses
 from formloom.llm.packing import pack_documents, plan_windows
 from formloom.llm.quality import fit_quality, score_quality
+from formloom.llm.queries import document_languages, document_quality
 from formloom.llm.sharding import shard_documents
 from formloom.llm.simhash import fingerprint_links, group_bits, near_duplicate_groups
 from formloom.llm.tables import numbered
@@ -66,11 +68,40 @@ def test_languages(docs):
 def test_quality(spark, docs):
     shouted = docs.withColumn("text", F.upper(F.regexp_replace("text", " ", "!! ")))
     labelled = docs.withColumn("quality", F.lit(1)).unionByName(shouted.withColumn("quality", F.lit(0)))
-    model = fit_quality(labelled.where("doc_id < 30"))
+    labelled = labelled.withColumn("key", F.struct("doc_id", "quality"))
+    known = labelled.where("doc_id < 30")
+    model = fit_quality(labelled, known, key="key")
     found = score_quality(labelled.where("doc_id BETWEEN 30 AND 47"), model).collect()
     assert all(r["predicted"] == r["quality"] for r in found)
     assert score_quality(docs, model).where("score BETWEEN 0 AND 1").count() == docs.count()
-    assert fit_quality(labelled.limit(0)).score("a") == 0.5
+    assert fit_quality(labelled, known.limit(0), key="key").score("a") == 0.5
+    copies = labelled.where("doc_id < 3").crossJoin(spark.range(200)).withColumn("key", F.struct("key", "id"))
+    assert fit_quality(copies, copies, key="key").weights.tolist() == fit_quality(labelled, known.where("doc_id < 3"), key="key").weights.tolist()
+
+
+def test_samples_keep_every_label(spark):
+    """Made-up labels, more than a thousand, one of which holds most rows."""
+    rows = spark.range(4000).select(
+        F.col("id").alias("text_hash"), F.when(F.col("id") % 2 == 0, "big").otherwise((F.col("id") % 2501).cast("string")).alias("label")
+    )
+    counts = {r["label"]: r["count"] for r in labelled_sample(rows, "label", 100).groupBy("label").count().collect()}
+    assert len(counts) == rows.select("label").distinct().count() > 1000 and 50 < counts["big"] < 200
+
+
+def test_held_out_accuracy(spark, data_root):
+    """The queries' own rule: a fifth of the documents is not learned from, and predicted well."""
+    folder = f"{data_root}/sf0.01"
+    docs = {r["doc_id"]: r for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
+    quality = {r["doc_id"]: r["quality"] for r in spark.read.parquet(f"{folder}/labels.parquet").collect()}
+    held = {i for i in docs if zlib.crc32(str(i).encode()) % 5 == 0}
+    languages = document_languages(spark, folder).collect()
+    assert {r["doc_id"] for r in languages if r["held_out"]} == held and len(languages) == len(docs)
+    judged = [r["lang_pred"] == docs[r["doc_id"]]["lang"] for r in languages if r["held_out"] and docs[r["doc_id"]]["lang"]]
+    assert sum(judged) >= 0.97 * len(judged)
+    scored = {r["doc_id"]: r for r in document_quality(spark, folder).collect()}
+    assert all(r["held_out"] == (i in held) and r["predicted"] == (r["score"] >= 0.3) for i, r in scored.items())
+    judged = [scored[i]["predicted"] == q for i, q in quality.items() if i in held and q is not None]
+    assert sum(judged) >= 0.93 * len(judged)
 
 
 def test_near_duplicates_match_all_pairs(spark):
