@@ -21,7 +21,7 @@ from formloom.llm.decontamination import remove_contaminated
 from formloom.llm.language_id import UNDETERMINED, fit_languages, identify_languages
 from formloom.llm.packing import pack_documents
 from formloom.llm.quality import fit_quality, score_quality
-from formloom.llm.queries import held_out, labelled_quality
+from formloom.llm.queries import held_out
 from formloom.llm.simhash import near_duplicate_groups
 from formloom.llm.tables import stored
 
@@ -39,7 +39,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose quality score passes, learned from those documents that have labels."""
-    model = fit_quality(labelled_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
+    model = fit_quality(docs.where(~held_out()), spark.read.parquet(f"{sf_dir}/labels.parquet"))
     scored = score_quality(docs.select(F.struct("*").alias("row"), "text"), model)
     return scored.where("predicted = 1").select("row.*")
 
