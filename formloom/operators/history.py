@@ -58,7 +58,12 @@ def with_neighbour(rows: DataFrame, columns: list[str], name: str, later: bool =
 
 def version_history(staged: DataFrame, chunks: int | None = None) -> DataFrame:
     """One row per distinct raw text with deliveries, load-time range, rank (1 = least) and latest flag."""
-    rows = with_neighbour(in_chunks(distinct_versions(staged), chunks), ["raw_sha256"], "_next", later=True)
+    return rank_versions(distinct_versions(staged), chunks)
+
+
+def rank_versions(folded: DataFrame, chunks: int | None = None) -> DataFrame:
+    """Rows of :func:`~formloom.operators.versions.distinct_versions` with their rank in the award and latest flag."""
+    rows = with_neighbour(in_chunks(folded, chunks), ["raw_sha256"], "_next", later=True)
     rows = _from_other_chunks(rows, F.count(F.lit(1)), F.sum)
     return rows.select(
         "raw_sha256",

@@ -15,7 +15,9 @@ from ..operators.wide import FieldColumn, bridge_rows, fact_projection, long_for
 from ..sources.landing import parse_documents
 from ..sources.warehouse import RunInterrupted, Warehouse
 from ..session import new_workspace
+from .incremental import LandingLoader
 from .inputs import Inputs
+from .migration import migrate_types
 from .model import ModelJob, RunResult, manifest, tables_long, type_name
 from .replay import replay_months
 
@@ -350,11 +352,26 @@ def stage_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged.select(*versions.STAGED_COLUMNS)
 
 
+def _loaded(spark: SparkSession, data_dir: str) -> LandingLoader:
+    """A loader that has taken all files of the landing table."""
+    loader = LandingLoader(spark, Warehouse(spark, new_workspace(spark, "landing")))
+    loader.load(Inputs(spark, data_dir).landing)
+    return loader
+
+
 def version_history_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the history of distinct document versions, partitioned by tenant; return it."""
-    from ..operators.history import version_history
+    return _loaded(spark, data_dir).history()
+
+
+def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every landing file once; returns the ledger of what each file changed."""
+    return _loaded(spark, data_dir).ledger()
 
+
+def migrate_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move columns left by monthly runs to their fields' current types; returns all values before and after."""
     inp = Inputs(spark, data_dir)
-    wh = Warehouse(spark, new_workspace(spark, "history"))
-    wh.replace(version_history(inp.staged), "_history", "award_versions", "history-1", partition_by=["sqlized_tenant_id"])
-    return wh.read("_history", "award_versions")
+    job = _job(spark, inp)
+    replay_months(job, inp.landing)
+    return migrate_types(job, "migrate-1")
