@@ -18,7 +18,6 @@ from ..functions import json as J
 from ..functions.casts import cast_value, spark_type, value_json
 from ..functions.keys import concat_key
 from .header import header_columns
-from .versions import top_per_group
 
 
 @dataclass(frozen=True)
@@ -144,18 +143,28 @@ def fact_projection(
     return inter.select(*[F.col(c) for c in common], *keys, *fields)
 
 
+def distinct_items(value: Column) -> Column:
+    """Items (text, json) of an array value, or a scalar as the only one; of equal texts the first, no nulls.
+
+    An award's value is one row, so no shuffle is needed to find repeated items.
+    """
+    items = F.filter(F.coalesce(J.array_items(value), F.array(value)), lambda x: ~F.is_variant_null(x))
+    texts = F.transform(items, lambda x: F.struct(J.text(x).alias("text"), F.to_json(x).alias("json")))
+    return F.aggregate(
+        texts,
+        F.array().cast("array<struct<text:string,json:string>>"),
+        lambda kept, x: F.when(F.exists(kept, lambda y: y["text"] == x["text"]), kept).otherwise(F.array_append(kept, x)),
+    )
+
+
 def bridge_rows(inter: DataFrame, column: FieldColumn, spec: ProductSpec = AWARD) -> DataFrame:
     """Rows of one bridge table: one per distinct non-null item of an array, one per scalar."""
     v = F.col(column.name)
     if not isinstance(inter.schema[column.name].dataType, VariantType):
         # A bridge field whose deployed column kept a scalar type.
         v = v.cast("variant")
-    items = F.coalesce(J.array_items(v), F.array(v))
-    ex = inter.filter(v.isNotNull()).select(
-        "tenant_id", spec.id_column, F.posexplode(items).alias("_pos", "_item")
-    ).filter(~F.is_variant_null("_item"))
-    ex = ex.select("tenant_id", spec.id_column, "_pos", J.text("_item").alias("_text"), F.to_json("_item").alias("_json"))
-    first = top_per_group(ex, [spec.id_column, "_text"], [F.col("_pos")])
+    first = inter.filter(v.isNotNull()).select("tenant_id", spec.id_column, F.explode(distinct_items(v)).alias("_item"))
+    first = first.select("tenant_id", spec.id_column, F.col("_item.text").alias("_text"), F.col("_item.json").alias("_json"))
     gk = f"{column.name}_group_key"
     return first.select(
         concat_key("tenant_id", spec.id_column, F.lit(column.key_name)).alias(gk, metadata=_meta(column.comment)),

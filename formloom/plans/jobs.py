@@ -6,10 +6,12 @@ the session's shared root and returns what it wrote, or what it planned, as a Da
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import AWARD
+from ..config import AWARD, ProductSpec
 from ..operators import versions
 from ..operators.wide import FieldColumn, bridge_rows, fact_projection, long_form, merge_source
 from ..sources.landing import parse_documents
@@ -132,48 +134,45 @@ def key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_keys(wh)
 
 
-def audit_keys(wh: Warehouse) -> DataFrame:
-    parts = []
-    prefix = f"brdg_{AWARD.name}_"
+def audit_keys(wh: Warehouse, spec: ProductSpec = AWARD) -> DataFrame:
+    """Violations of every table's keys: NULL and repeated primary keys, and bridge rows without a fact row.
+
+    Keys of all tables are stacked and counted together, whatever the number of tables.
+    """
+    checks, keys, groups = [], [], []
+    table_of = [F.lit(None).cast("string").alias(c) for c in ("tenant_schema", "table_name", "key")]
     for schema, table in wh.tables():
-        if schema.startswith("_"):
+        is_fact, is_bridge = table == spec.fact_table, table.startswith(f"brdg_{spec.name}_")
+        if schema.startswith("_") or not (is_fact or is_bridge):
             continue
         df = wh.read(schema, table)
-        if table == AWARD.fact_table:
-            parts.append(_pk_checks(df, AWARD.key_column, schema, table))
-        elif table.startswith(prefix):
-            key = df.columns[2]
-            parts.append(_pk_checks(df, key, schema, table))
-            fact = wh.read(schema, AWARD.fact_table)
-            gk = df.columns[0]
-            if fact is not None and gk in fact.columns:
-                orphans = df.join(fact.select(F.col(gk).alias("_gk")), df[gk] == F.col("_gk"), "left_anti")
-                parts.append(
-                    orphans.agg(F.count(F.lit(1)).alias("violations")).select(
-                        F.lit(schema).alias("tenant_schema"), F.lit(table).alias("table_name"),
-                        F.lit("fk_orphan").alias("check_name"), "violations",
-                    )
-                )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def _pk_checks(df: DataFrame, key: str, schema: str, table: str) -> DataFrame:
-    nulls = df.agg(F.count(F.when(F.col(key).isNull(), 1)).alias("violations")).select(
-        F.lit("pk_null").alias("check_name"), "violations"
-    )
-    dups = (
-        df.filter(F.col(key).isNotNull())
-        .groupBy(key)
-        .count()
-        .agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("bigint").alias("violations"))
-        .select(F.lit("pk_duplicate").alias("check_name"), "violations")
-    )
-    return nulls.unionByName(dups).select(
-        F.lit(schema).alias("tenant_schema"), F.lit(table).alias("table_name"), "check_name", "violations"
+        named = [F.lit(schema).alias("tenant_schema"), F.lit(table).alias("table_name")]
+        keys.append(df.select(*named, F.col(spec.key_column if is_fact else df.columns[2]).alias("key")))
+        checks += [(schema, table, "pk_null"), (schema, table, "pk_duplicate")]
+        if is_fact:
+            owned = [F.col(c) for c in df.columns if c.endswith("_group_key")] or [F.lit(None).cast("string")]
+            groups.append(df.select(*named, F.explode(F.array(*owned)).alias("key")))
+        else:
+            checks.append((schema, table, "fk_orphan"))
+            groups.append(df.select(*named, F.col(df.columns[0]).alias("key")))
+    empty = wh.spark.range(0).select(*table_of)
+    counted = reduce(DataFrame.unionByName, keys, empty).groupBy("tenant_schema", "table_name", "key").count()
+    stacked = reduce(DataFrame.unionByName, groups, empty)
+    in_fact = F.col("table_name") == spec.fact_table
+    orphans = stacked.where(~in_fact).join(stacked.where(in_fact).select("tenant_schema", "key"), ["tenant_schema", "key"], "left_anti")
+    found = (
+        counted.select(
+            "tenant_schema",
+            "table_name",
+            F.when(F.col("key").isNull(), "pk_null").otherwise("pk_duplicate").alias("check_name"),
+            F.when(F.col("key").isNull(), F.col("count")).otherwise(F.col("count") - 1).alias("n"),
+        )
+        .unionByName(orphans.select("tenant_schema", "table_name", F.lit("fk_orphan").alias("check_name"), F.lit(1).cast("bigint").alias("n")))
+        .groupBy("tenant_schema", "table_name", "check_name")
+        .agg(F.sum("n").alias("n"))
     )
+    listed = wh.spark.createDataFrame(checks, "tenant_schema string, table_name string, check_name string")
+    return listed.join(found, listed.columns, "left").select(*listed.columns, F.coalesce("n", F.lit(0)).cast("bigint").alias("violations"))
 
 
 # ---- plans of one run ------------------------------------------------------------------------
