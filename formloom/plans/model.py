@@ -237,7 +237,7 @@ class ModelJob:
 
     def plan_all(self, staged: DataFrame, run_id: str, fingerprints: dict) -> list[TenantPlan]:
         """Store the catalog, then plan every tenant from it, fetching one partition at a time."""
-        cat = self.catalog(staged).select("sqlized_tenant_id", "sqlized_id", "id", "comment", "resolved_type", "is_bridge")
+        cat = self.catalog(staged).select("sqlized_tenant_id", "sqlized_id", "id", "cayuse_type", "comment", "resolved_type", "is_bridge")
         self.wh.replace(cat, self.spec.staging, "catalog", run_id)
         stored = self.wh.read(self.spec.staging, "catalog")
         tenants = [r[0] for r in stored.select("sqlized_tenant_id").distinct().collect()]

@@ -16,10 +16,10 @@ from ..operators import answers, fields, versions
 from ..operators import approx as approx_ops
 from ..operators import header as H
 from ..operators import history as history_ops
-from ..operators import matching
+from ..operators import mapping, matching
 from ..operators.profiles import json_paths
 from ..operators.wide import common_long
-from ..session import new_workspace
+from ..session import new_workspace, stored
 from ..sources import landing as L
 from .inputs import Inputs
 
@@ -607,3 +607,11 @@ def suggest_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_fields_across_tenants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fields of different tenants that share a normalised header or id, grouped."""
     return matching.match_fields(Inputs(spark, data_dir).catalog)
+
+
+def map_partner_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Form fields of all institutions mapped to the shared model, learned from those that staff have mapped."""
+    own = Inputs(spark, data_dir)
+    partners = Inputs(spark, data_dir, landing=L.read_landing(spark, f"{data_dir}/partner_raw.parquet"))
+    features = mapping.field_features(own.elements.unionByName(partners.elements))
+    return mapping.map_fields(stored(features, "field-features"), spark.read.parquet(f"{data_dir}/field_mappings.parquet"))
