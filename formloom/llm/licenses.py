@@ -5,7 +5,8 @@ paragraphs and the whole text.  With threshold t, a unit can only match a templa
 of their different word pairs are within a factor of t / (2 - t), so most templates are never compared.
 
 Notices inside a sentence or over several paragraphs are found in windows of words.  A window begins
-at a word pair of the template, where enough more of its pairs follow closely, and is about as long.
+at a word pair of the template, where enough more of its pairs follow closely, and may have any length
+that the threshold allows.
 """
 
 from __future__ import annotations
@@ -36,8 +37,6 @@ TEMPLATES = [
 NOT_WORDS = r"[^\p{L}\p{N}]+"
 # A word and what separates it from the next one.
 PIECE = r"[\p{L}\p{N}]+[^\p{L}\p{N}]*"
-# Different lengths of windows tried for a template.
-LENGTHS = 16
 
 
 def neighbours(words: Column) -> Column:
@@ -51,29 +50,66 @@ def word_pairs(text: Column) -> Column:
     return F.array_distinct(neighbours(F.filter(F.split(F.lower(text), NOT_WORDS), lambda w: w != "")))
 
 
+def earlier_places(pairs: str) -> Column:
+    """For each word pair of a text, where the same pair was last (-1: nowhere)."""
+    placed = F.sort_array(F.transform(pairs, lambda p, i: F.struct(p.alias("pair"), i.alias("at"))))
+    before = F.zip_with(
+        placed,
+        F.concat(F.array(F.struct(F.lit(None).cast("string").alias("pair"), F.lit(-1).alias("at"))), placed),
+        lambda own, last: F.when(own.isNotNull(), F.struct(own["at"].alias("at"), F.when(own["pair"] == last["pair"], last["at"]).otherwise(-1).alias("last"))),
+    )
+    return F.transform(F.sort_array(F.filter(before, lambda b: b.isNotNull())), lambda b: b["last"])
+
+
 def window_starts(own: list[str], span: int, least: float) -> Column:
-    """Where in ``__pairs`` a match may begin; the template has ``span`` pairs, ``own`` are the different ones."""
+    """Where in ``__pairs`` a match may begin; the template has ``span`` pairs, ``own`` are the different ones.
+
+    A window never gets worse by a shared pair right before it, so only the first of a run of shared pairs counts.
+    """
     pairs, need = F.array(*map(F.lit, own)), ceil(len(own) * least - 1e-9)
     hits = F.filter(F.transform("__pairs", lambda p, i: F.when(F.array_contains(pairs, p), i)), lambda i: i.isNotNull())
     near = F.transform(
         F.array(hits),
-        lambda h: F.filter(h, lambda at, k: F.coalesce(F.get(h, k + (need - 1)) - at < int(span / least), F.lit(False))),
+        lambda h: F.filter(
+            h,
+            lambda at, k: (F.coalesce(F.get(h, k - 1), F.lit(-2)) < at - 1)
+            & F.coalesce(F.get(h, k + (need - 1)) - at < int(span / least), F.lit(False)),
+        ),
     )
     return F.when(F.size(F.array_intersect("__shared", pairs)) >= need, near[0])
 
 
 def best_window(own: list[str], span: int, least: float, starts: Column) -> Column:
-    """Coefficient, negative length and start of the window most like the template."""
-    low, high = ceil(len(own) * least - 1e-9), int(span / least)
-    lengths = {low + (high - low) * k // (LENGTHS - 1) for k in range(LENGTHS)} | {span}
-    pairs, sizes = F.array(*map(F.lit, own)), F.array(*map(F.lit, sorted(lengths)))
-    windows = F.flatten(F.transform(starts, lambda at: F.transform(sizes, lambda n: F.struct(
-        at.alias("at"), n.alias("n"), F.array_distinct(F.slice("__pairs", at + 1, n)).alias("pairs")
-    ))))
-    return F.array_max(F.transform(windows, lambda w: F.struct(
-        (2 * F.size(F.array_intersect(w["pairs"], pairs)) / (F.size(w["pairs"]) + len(own))).alias("dice"),
-        (-w["n"]).alias("less"), w["at"].alias("at"),
-    )))
+    """Coefficient, length and start of the window most like the template, the longest of equally good ones.
+
+    One pass from each start counts the different pairs, and those shared with the template, of every window
+    that begins there: a pair is new to a window if its last place lies before the start.  After a window equal
+    to the template no further start is tried.
+    """
+    pairs = F.array(*map(F.lit, own))
+    longest = int(span / least)
+
+    def extend(state: Column, pair: Column, start: Column) -> Column:
+        new = pair["last"] < start
+        shared = state["shared"] + F.when(new & pair["hit"], 1).otherwise(0)
+        count = state["count"] + F.when(new, 1).otherwise(0)
+        length = state["length"] + 1
+        window = F.struct((2 * shared / (count + len(own))).alias("dice"), length.alias("length"), start.alias("at"))
+        best = F.when(pair["hit"] & (window > state["best"]), window).otherwise(state["best"])
+        return F.struct(shared.alias("shared"), count.alias("count"), length.alias("length"), best.alias("best"))
+
+    nothing = F.struct(F.lit(0.0).alias("dice"), F.lit(0).alias("length"), F.lit(-1).alias("at"))
+
+    def widen(best: Column, start: Column, marked: Column) -> Column:
+        begin = F.struct(F.lit(0).alias("shared"), F.lit(0).alias("count"), F.lit(0).alias("length"), best.alias("best"))
+        return F.aggregate(F.slice(marked, start + 1, longest), begin, lambda s, p: extend(s, p, start), lambda s: s["best"])
+
+    marks = F.zip_with("__pairs", "__last", lambda p, last: F.struct(last.alias("last"), F.array_contains(pairs, p).alias("hit")))
+    # The marks are an item of an array, so that they are computed once and not for each start.
+    found = F.transform(
+        F.array(marks), lambda m: F.aggregate(starts, nothing, lambda best, at: F.when(best["dice"] >= 1, best).otherwise(widen(best, at, m)))
+    )
+    return F.when(F.size(starts) > 0, found[0])
 
 
 def anchor_words(templates: list[list[str]], least: float) -> list[str]:
@@ -133,7 +169,7 @@ def scan_licenses(
     windows = F.array(*[best_window(own, spans[k], least, F.col("__starts")[k]) for k, (_, own) in enumerate(known)])
 
     def passage(window: Column, name: str) -> Column:
-        inside = F.array_join(F.slice("__pieces", window["at"] + 1, 1 - window["less"]), "")
+        inside = F.array_join(F.slice("__pieces", window["at"] + 1, window["length"] + 1), "")
         hit = F.struct(window["dice"].alias("dice"), F.lit(name).alias("license"), F.lit(0).alias("unit"), F.regexp_replace(inside, r"\s+$", "").alias("passage"))
         return F.when(window["dice"] >= threshold, hit)
 
@@ -145,9 +181,10 @@ def scan_licenses(
     # Each step is a column of its own, so that Spark computes it once.
     steps = docs.withColumn("__paired", F.when(may_match(F.col(text)), paired))
     steps = steps.withColumn("__pieces", F.when(F.col("__paired").isNotNull(), F.regexp_extract_all(text, F.lit(PIECE), F.lit(0))))
-    steps = steps.withColumn("__pairs", neighbours(words)).withColumn("__shared", shared)
-    steps = steps.withColumn("__starts", starts).withColumn("__windows", windows)
+    steps = steps.withColumn("__pairs", neighbours(words)).withColumn("__shared", shared).withColumn("__starts", starts)
+    begun = F.exists("__starts", lambda s: F.size(s) > 0)
+    steps = steps.withColumn("__last", F.when(begun, earlier_places("__pairs"))).withColumn("__windows", windows)
     scanned = steps.withColumn("__every", every).withColumn(
         "licenses", F.coalesce(best, F.array().cast("array<struct<dice:double,license:string,passage:string>>"))
     )
-    return scanned.drop("__paired", "__pieces", "__pairs", "__shared", "__starts", "__windows", "__every")
+    return scanned.drop("__paired", "__pieces", "__pairs", "__shared", "__starts", "__last", "__windows", "__every")

@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 import zlib
 from collections import Counter
@@ -324,3 +325,34 @@ def test_licenses_inside_longer_texts(spark):
     assert [[(m["license"], m["dice"]) for m in r["licenses"]] for r in found] == [[("MIT", 1.0)]] * 3 + [[]]
     assert found[0]["licenses"][0]["passage"] == "released under the MIT License."
     assert found[2]["licenses"][0]["passage"] == spaced
+
+
+def test_license_windows_equal_brute_force(spark):
+    # Made-up texts: a licence with words lost, repeated and put in, without line breaks that would set it apart.
+    rng = random.Random(3)
+    words = re.findall(r"\w+", next(body for name, body in TEMPLATES if name == "ISC").lower())
+    template = set(zip(words, words[1:], strict=False))
+    texts = []
+    for n in range(12):
+        edited = [w for w in words if rng.random() > 0.01 * n] + words[: 3 * n]
+        noise = [f"n{rng.randrange(50)}" for _ in range(30)]
+        texts.append(noise + edited + noise)
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "i int, text string")
+    found = scan_licenses(rows, templates=[t for t in TEMPLATES if t[0] == "ISC"]).orderBy("i").collect()
+    for row, text in zip(found, texts, strict=True):
+        pairs = list(zip(text, text[1:], strict=False))
+        best = 0.0
+        for start in range(len(pairs)):
+            seen = set()
+            for pair in pairs[start : start + int((len(words) - 1) * 1.5)]:
+                seen.add(pair)
+                best = max(best, 2 * len(seen & template) / (len(seen) + len(template)))
+        assert [round(m["dice"], 9) for m in row["licenses"]] == ([round(best, 9)] if best >= 0.8 else [])
+
+
+def test_a_text_may_hold_a_thousand_licenses(spark):
+    mit = next(body for name, body in TEMPLATES if name == "MIT" and len(body) > 200)
+    edited = mit.replace("sublicense", "share").replace("Software", "Program", 1)
+    text = "\n\n".join(f"Part {i}\n{edited}" for i in range(1000))
+    found = scan_licenses(spark.createDataFrame([(text,)], "text string")).first()["licenses"]
+    assert found[0]["license"] == "MIT" and 0.9 < found[0]["dice"] < 1
