@@ -1,6 +1,6 @@
 """Continuous processing of the landing table with Structured Streaming.
 
-The landing folder is read as a file stream; each micro-batch is handled in ``foreachBatch``:
+The landing table's files are read as a stream; each micro-batch is handled in ``foreachBatch``:
 
 * appends (parsed rows, quarantine, staging) go to a folder per batch id, written with
   overwrite, so a batch replayed after a restart replaces its own output instead of adding it
@@ -31,22 +31,26 @@ STREAM = "_stream"
 
 
 class LandingStream:
-    """One streaming job over a landing folder, with its outputs in a warehouse folder."""
+    """One streaming job over a landing table, with its outputs in a warehouse folder.
 
-    def __init__(self, spark: SparkSession, landing_dir: str, file_glob: str, root: str, spec: ProductSpec = AWARD):
+    The table ``landing_table`` in ``landing_dir`` is one Parquet file or a folder of them.
+    """
+
+    def __init__(self, spark: SparkSession, landing_dir: str, landing_table: str, root: str, spec: ProductSpec = AWARD):
         self.spark = spark
         self.landing_dir = landing_dir
-        self.file_glob = file_glob
+        self.landing_table = landing_table
         self.wh = Warehouse(spark, root)
         self.root = root
         self.spec = spec
 
-    def source(self, files_per_batch: int = 1) -> DataFrame:
+    def source(self, bytes_per_batch: int = 1 << 30) -> DataFrame:
+        """New landing rows, in batches of whole files up to a size, so many small files cost few state merges."""
+        # A file source takes a single file only by a pattern; braces make the table's name one.
         return (
             self.spark.readStream.schema(LANDING_SCHEMA)
-            .option("pathGlobFilter", self.file_glob)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(self.landing_dir)
+            .option("maxBytesPerTrigger", bytes_per_batch)
+            .parquet(f"{self.landing_dir}/{{{self.landing_table}}}")
         )
 
     def run(self, name: str, handler) -> None:
