@@ -39,3 +39,9 @@ def test_field_catalog(spark, landed):
     found = rows(landing_stream.stream_field_catalog(spark, landed))
     assert len(found) == 2
     assert found == rows(reports.stg_form_elements(spark, landed))
+
+
+def test_parsed_rows(spark, landed):
+    found = rows(landing_stream.stream_parse_quarantine(spark, landed))
+    assert len(found) == 7
+    assert found == rows(reports.parse_documents(spark, landed))
