@@ -45,3 +45,9 @@ def test_parsed_rows(spark, landed):
     found = rows(landing_stream.stream_parse_quarantine(spark, landed))
     assert len(found) == 7
     assert found == rows(reports.parse_documents(spark, landed))
+
+
+def test_latest_version(spark, landed):
+    found = landing_stream.stream_latest_version(spark, landed)
+    assert {(r["award_id"], r["version"], r["versions_seen"]) for r in found.collect()} == {("A", 2.0, 2), ("B", 1.0, 2), ("C", 1.0, 1)}
+    assert rows(found) == rows(reports.latest_version(spark, landed))
