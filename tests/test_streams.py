@@ -6,6 +6,7 @@ import tempfile
 import pytest
 
 from formloom.plans import reports
+from formloom.plans.inputs import Inputs
 from formloom.streaming import landing_stream
 
 
@@ -51,3 +52,9 @@ def test_latest_version(spark, landed):
     found = landing_stream.stream_latest_version(spark, landed)
     assert {(r["award_id"], r["version"], r["versions_seen"]) for r in found.collect()} == {("A", 2.0, 2), ("B", 1.0, 2), ("C", 1.0, 1)}
     assert rows(found) == rows(reports.latest_version(spark, landed))
+
+
+def test_staged_documents(spark, landed):
+    found = rows(landing_stream.stream_stage_documents(spark, landed))
+    assert len(found) == 5
+    assert found == rows(Inputs(spark, landed).staged)
