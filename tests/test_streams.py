@@ -58,3 +58,13 @@ def test_staged_documents(spark, landed):
     found = rows(landing_stream.stream_stage_documents(spark, landed))
     assert len(found) == 5
     assert found == rows(Inputs(spark, landed).staged)
+
+
+def test_daily_counts(spark, landed):
+    found = landing_stream.stream_tenant_daily_counts(spark, landed).collect()
+    assert {(r["sqlized_tenant_id"], str(r["day"]), r["versions"], r["awards"]) for r in found} == {
+        ("t_1", "2024-01-01", 1, 1),
+        ("t_1", "2024-01-02", 1, 1),
+        ("t_1", "2024-01-03", 1, 1),
+        ("t_2", "2024-01-01", 1, 1),
+    }
