@@ -110,3 +110,18 @@ def test_literal_list_split(spark):
     df = spark.createDataFrame([('["New York","a,b"]',), ("[]",), ("NSF",)], "x string")
     got = [r["p"] for r in df.select(literal_list_split("x").alias("p")).collect()]
     assert got == [['"NewYork"', '"a', 'b"'], [""], ["NSF"]]
+
+
+def test_object_items_keep_places_and_take_objects_only(spark):
+    text = '{"k": [{"id": 7, "type": null, "n": {"m": true}}, 3, null, ["id"], {"type": {"a": 1}, "n": "m"}, {}]}'
+    doc = spark.createDataFrame([(text,), ('{"k": {"id": 1}}',), ("{}",)], "t string").select(F.parse_json("t").alias("doc"))
+    items = [r[0] for r in doc.select(J.object_items("doc", "k", "id: variant, type: string, n: struct<m: string>").alias("i")).collect()]
+    assert items[1:] == [None, None]
+    assert [None if i is None else (i["id"] and i["id"].toPython(), i["type"], i["n"] and i["n"]["m"]) for i in items[0]] == [
+        (7, None, "true"),
+        None,
+        None,
+        None,
+        (None, '{"a":1}', None),
+        (None, None, None),
+    ]
