@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from conftest import landing_frame
 from formloom.operators import fields
+from formloom.plans import jobs
 from formloom.plans.model import ModelJob, manifest, tables_long
 from formloom.sources.landing import parse_documents
 from formloom.operators.versions import stage
@@ -169,3 +170,23 @@ def test_rejects_case_only_clash(spark):
     plan = {p.sqlized_tenant_id: p for p in res.plans}
     assert not plan["t_1"].accepted and plan["t_2"].accepted
     assert not job.wh.exists("analytics_t_1", "inter_fact_award")
+
+
+def test_restart_writes_every_table_once_and_keeps_finished_work(spark, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing_frame(spark, DOCS).write.parquet(f"{folder}/award_raw.parquet")
+    for name, listing in zip(("deployed_schemas", "deployed_columns"), _listings(spark), strict=True):
+        listing.write.parquet(f"{folder}/{name}.parquet")
+    finished = []
+    replace = Warehouse.replace
+
+    def noted(self, df, schema, table, *args, **options):
+        done = replace(self, df, schema, table, *args, **options)
+        if done and not schema.startswith("_"):
+            finished.append((schema, table))
+        return done
+
+    monkeypatch.setattr(Warehouse, "replace", noted)
+    got = sorted(map(tuple, jobs.dynamic_model_restart(spark, folder).collect()))
+    assert len(finished) == len(set(finished))
+    assert got == sorted(map(tuple, manifest(_fresh_run(spark)).collect()))
