@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formloom.llm.linear import byte_ngrams, fit_hinge, labelled_sample, sampled_features, squash
+from formloom.llm.linear import byte_ngrams, fit_hinge, labelled_sample, sampled_features, squash, unpacked
+from formloom.llm.tables import stored
 
 UNDETERMINED = "und"
 
@@ -103,23 +104,37 @@ def fit_languages(
         counts = np.bincount(_grams(body), minlength=1 << BITS)
         return np.flatnonzero(counts), counts[counts > 0]
 
-    sample = sampled_features(texts.drop("label"), labelled_sample(texts, "label", per_language), "label", counted)
-    rows = [label for label, *_ in sample]
-    languages = sorted(set(rows))
+    chosen = stored(labelled_sample(texts, "label", per_language), "language-sample")
+    languages = sorted(r["label"] for r in chosen.select("label").distinct().collect())
     families = {x: family_of.get(x, x) for x in languages}
-    examples = []
-    for _, ids, counts in sample:
-        values = np.sqrt(counts)
-        examples.append((ids, values / np.sqrt(values @ values)))
-    groups = {"family:" + f: [i for i, r in enumerate(rows) if families[r] == f] for f in set(families.values())}
-    groups |= {x: [i for i, r in enumerate(rows) if r == x] for x in languages}
     pairs = [("family:" + a, "family:" + b) for a, b in combinations(sorted(set(families.values())), 2)]
     pairs += [(a, b) for a, b in combinations(languages, 2) if families[a] == families[b]]
     weights = np.zeros((1 << BITS, len(pairs)), np.float32)
-    for k, (a, b) in enumerate(pairs):
-        chosen = groups[a] + groups[b]
-        signs = np.array([1] * len(groups[a]) + [-1] * len(groups[b]))
-        weights[:, k] = fit_hinge([examples[i] for i in chosen], signs, 1 << BITS, cost=10)
+    if not pairs:
+        return LanguageModel(languages, families, pairs, weights)
+    sides = [
+        (k, sign, x)
+        for k, pair in enumerate(pairs)
+        for sign, side in zip((1, -1), pair, strict=True)
+        for x in languages
+        if side in (x, "family:" + families[x])
+    ]
+
+    def fit(examples: pa.Table) -> pa.Table:
+        """Weights of one pair, from the texts of both sides in a fixed order."""
+        examples = examples.sort_by([("sign", "descending"), ("label", "ascending"), ("text_hash", "ascending")])
+        scaled = []
+        for ids, counts in unpacked(examples.column("features")):
+            values = np.sqrt(counts)
+            scaled.append((ids, values / np.sqrt(values @ values)))
+        found = fit_hinge(scaled, examples.column("sign").to_numpy(), 1 << BITS, cost=10)
+        return pa.table({"pair": examples.column("pair")[:1], "weights": pa.array([found.astype("<f4").tobytes()], pa.binary())})
+
+    sample = sampled_features(texts.drop("label"), chosen, "label", counted)
+    members = labelled.sparkSession.createDataFrame(sides, "pair int, sign int, label string")
+    fitted = sample.join(F.broadcast(members), "label").groupBy("pair").applyInArrow(fit, "pair int, weights binary")
+    for row in fitted.toLocalIterator():
+        weights[:, row["pair"]] = np.frombuffer(row["weights"], "<f4")
     return LanguageModel(languages, families, pairs, weights)
 
 

@@ -38,11 +38,11 @@ def labelled_sample(rows: DataFrame, label: str, per_label: int, text_hash: str
 
 def sampled_features(
     texts: DataFrame, chosen: DataFrame, label: str, features: Callable[[str], tuple[np.ndarray, np.ndarray]]
-) -> list[tuple[object, np.ndarray, np.ndarray]]:
-    """(label, feature ids, counts) of the ``chosen`` texts, in a fixed order.
+) -> DataFrame:
+    """(text_hash, label, features) of the ``chosen`` texts; :func:`unpacked` reads the packed features.
 
     ``texts`` has the columns ``text`` and ``text_hash``.  Features are computed where the texts are, since a text
-    may be very long; what reaches the Spark driver is bounded by the number of possible features.
+    may be very long, and models are fitted in tasks, so only finished weights reach the Spark driver.
     """
 
     @F.arrow_udf("struct<ids binary, counts binary>")
@@ -54,8 +54,16 @@ def sampled_features(
     named = chosen.withColumnRenamed("text_hash", "__hash")
     members = texts.join(F.broadcast(named), F.col("text_hash") == F.col("__hash"))
     once = members.groupBy("text_hash", label).agg(F.any_value("text").alias("text"))
-    rows = sorted(once.select("text_hash", label, extract("text").alias("f")).collect(), key=lambda r: (str(r[label]), r["text_hash"]))
-    return [(r[label], np.frombuffer(r["f"]["ids"], "<i4"), np.frombuffer(r["f"]["counts"], "<i4")) for r in rows]
+    return once.select("text_hash", label, extract("text").alias("features"))
+
+
+def unpacked(features: pa.ChunkedArray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """(feature ids, counts) of each text in a column of :func:`sampled_features`."""
+    return [
+        (np.frombuffer(ids.as_buffer(), "<i4"), np.frombuffer(counts.as_buffer(), "<i4"))
+        for part in features.chunks
+        for ids, counts in zip(part.field("ids"), part.field("counts"), strict=True)
+    ]
 
 
 def fit_hinge(

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formloom.llm.linear import byte_ngrams, fit_hinge, labelled_sample, sampled_features, squash
+from formloom.llm.linear import byte_ngrams, fit_hinge, labelled_sample, sampled_features, squash, unpacked
 from formloom.llm.tables import stored
 
 BITS = 18
@@ -80,25 +80,37 @@ def fit_quality(
     def found(body: str) -> tuple[np.ndarray, np.ndarray]:
         return indicators(body), np.zeros(0)
 
+    def fit(examples: pa.Table) -> pa.Table:
+        model = fit_indicators(examples.sort_by([("label", "ascending"), ("text_hash", "ascending")]), smoothing)
+        return pa.table({"weights": pa.array([model.weights.astype("<f4").tobytes()], pa.binary()), "intercept": [model.intercept]})
+
     sample = sampled_features(texts, labelled_sample(labelled, "label", per_label), "label", found)
-    good = np.array([kind == 1 for kind, *_ in sample], bool)
-    features = [ids for _, ids, _ in sample]
+    fitted = sample.groupBy().applyInArrow(fit, "weights binary, intercept double").first()
+    if fitted is None:
+        return QualityModel(np.zeros(1 << BITS, np.float32), 0.0)
+    return QualityModel(np.frombuffer(fitted["weights"], "<f4"), fitted["intercept"])
+
+
+def fit_indicators(examples: pa.Table, smoothing: float) -> QualityModel:
+    """The model of texts with a ``label`` and packed ``features``."""
+    good = examples.column("label").to_numpy() == 1
+    features = [ids for ids, _ in unpacked(examples.column("features"))]
     size = 1 << BITS
     if good.all() or not good.any():
-        return QualityModel(np.zeros(size, np.float32), 0.0 if not len(good) else 2.0 if good[0] else -2.0)
+        return QualityModel(np.zeros(size, np.float32), 2.0 if good[0] else -2.0)
     counts = np.full((2, size), smoothing)
     for ids, kind in zip(features, good, strict=True):
         counts[int(kind), ids] += 1
     totals = np.array([(~good).sum(), good.sum()]) + 2 * smoothing
     ratios = np.log(counts[1] / totals[1]) - np.log(counts[0] / totals[0])
     ratios = np.append(ratios, 1.0)  # the last feature is constant: the intercept
-    examples = []
+    scaled = []
     for ids in features:
         values = np.append(ratios[ids] / max(len(ids), 1) ** 0.5, 1.0)
-        examples.append((np.append(ids, size), values))
+        scaled.append((np.append(ids, size), values))
     signs = np.where(good, 1, -1)
     balance = {1: len(good) / (2 * good.sum()), -1: len(good) / (2 * (~good).sum())}
-    fitted = fit_hinge(examples, signs, size + 1, cost=1, class_weights=balance)
+    fitted = fit_hinge(scaled, signs, size + 1, cost=1, class_weights=balance)
     return QualityModel((fitted[:size] * ratios[:size]).astype(np.float32), float(fitted[size]))
 
 

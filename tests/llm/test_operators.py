@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -66,6 +67,20 @@ def test_languages(docs):
     assert {r["lang_pred"] for r in identify_languages(docs, nothing).collect()} == {"und"}
 
 
+def test_fitting_leaves_the_sample_in_tasks(spark):
+    """Made-up texts of many different letter sequences: the calling process gets weights, no text features."""
+    rng = np.random.default_rng(3)
+    texts = ["".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz "), 20_000)) for _ in range(120)]
+    docs = spark.createDataFrame([(i, t, ("en", "fr")[i % 2], i % 2) for i, t in enumerate(texts)], "doc_id long, text string, lang string, quality int")
+    docs = docs.repartition(4).localCheckpoint()
+    for fit in (lambda: fit_languages(docs), lambda: fit_quality(docs, docs)):
+        tracemalloc.start()
+        fit()
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < 6_000_000
+
+
 def test_quality(spark, docs):
     shouted = docs.withColumn("text", F.upper(F.regexp_replace("text", " ", "!! ")))
     labelled = docs.withColumn("quality", F.lit(1)).unionByName(shouted.withColumn("quality", F.lit(0)))
