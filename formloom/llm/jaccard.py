@@ -140,14 +140,22 @@ def deal_grams(batches: Iterable[pa.RecordBatch], words: int, fragments: int, co
         yield from packed(sets)
 
 
-def shared_grams(table: pa.Table, fragments: int) -> pa.Table:
-    """(key, grams): each set's n-grams of one fragment that other sets have too, as numbers in global order."""
+def unpack_sets(table: pa.Table, octets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The owner's key of every n-gram in packed rows (keys, lengths, grams), and the n-grams, of ``octets`` bytes each."""
     lengths = np.concatenate([np.frombuffer(x.as_py(), "<u4") for x in table.column("lengths")])
     keys = np.repeat(np.concatenate([np.frombuffer(x.as_py(), "<i8") for x in table.column("keys")]), lengths)
-    octets = np.frombuffer(b"".join(x.as_py() for x in table.column("grams")), np.uint8).reshape(-1, GRAM_BITS // 8)
-    grams = np.zeros((len(octets), 8), np.uint8)
-    grams[:, : GRAM_BITS // 8] = octets
-    grams = grams.view("<i8").ravel()
+    packed = np.frombuffer(b"".join(x.as_py() for x in table.column("grams")), np.uint8).reshape(-1, octets)
+    grams = np.zeros((len(packed), 8), np.uint8)
+    grams[:, :octets] = packed
+    return keys, grams.view("<i8").ravel()
+
+
+def shared_grams(table: pa.Table, fragments: int) -> pa.Table:
+    """The n-grams of one fragment that several sets have, as numbers in global order: (part, keys, lengths, grams), packed.
+
+    Each part takes the sets of some keys, so the rows do not grow with the number of sets times that of fragments.
+    """
+    keys, grams = unpack_sets(table, GRAM_BITS // 8)
     order = np.lexsort((keys, grams))
     keys, grams = keys[order], grams[order]
     new_gram = np.append(True, grams[1:] != grams[:-1])
@@ -160,9 +168,25 @@ def shared_grams(table: pa.Table, fragments: int) -> pa.Table:
         frequency[:] = COMMON
     keep = frequency > 1
     keys, grams = keys[keep], frequency[keep].astype(np.int64) << GRAM_BITS | grams[keep]
-    order = np.argsort(keys, kind="stable")
+    part = keys.view(np.uint64) % np.uint64(fragments)
+    order = np.lexsort((keys, part))
+    keys, grams, part = keys[order], grams[order], part[order]
+    bounds = [*np.flatnonzero(np.append(True, part[1:] != part[:-1])).tolist(), len(part)] if len(part) else []
+    rows = []
+    for start, end in zip(bounds, bounds[1:], strict=False):
+        own, lengths = np.unique(keys[start:end], return_counts=True)
+        rows.append(
+            {"part": int(part[start]), "keys": own.tobytes(), "lengths": lengths.astype("<u4").tobytes(), "grams": grams[start:end].tobytes()}
+        )
+    return pa.Table.from_pylist(rows, pa.schema([("part", pa.int64()), ("keys", pa.binary()), ("lengths", pa.binary()), ("grams", pa.binary())]))
+
+
+def whole_sets(table: pa.Table) -> pa.Table:
+    """(key, grams): the sets of one part, with their shared n-grams of all fragments in global order."""
+    keys, grams = unpack_sets(table, 8)
+    order = np.lexsort((grams, keys))
     keys, grams = keys[order], grams[order]
-    bounds = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
+    bounds = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
     lists = pa.ListArray.from_arrays(pa.array(np.append(bounds, len(keys)), pa.int32()), pa.array(grams, pa.int64()))
     return pa.table({"key": pa.array(keys[bounds], pa.int64()), "grams": lists})
 
@@ -228,11 +252,13 @@ def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
     links = None
     for turn in range(LEADERS + 1):
         member = F.struct("key", "component", "set")
+        # One leader for all lists connects close copies at little cost; then one for each list reaches looser groups.
+        draw = F.xxhash64("a.key", F.lit(turn)) if turn == 0 else F.xxhash64("a.key", F.lit(turn), "gram")
         known = postings.join(groups.join(traits, "key"), "key").select("gram", "component", member.alias("a"))
         spans = known.groupBy("gram").agg(
             F.min("component").alias("low"),
             F.max("component").alias("high"),
-            F.min(F.struct(F.xxhash64("a.key", F.lit(turn)).alias("draw"), "a")).alias("leader"),
+            F.min(F.struct(draw.alias("draw"), "a")).alias("leader"),
         )
         spans = spans.where("low < high")
         if turn < LEADERS:
@@ -273,8 +299,10 @@ def jaccard_groups(
     dealt = texts.select("text").mapInArrow(
         lambda batches: deal_grams(batches, words, fragments, common), "fragment long, keys binary, lengths binary, grams binary"
     )
-    shared = dealt.groupBy("fragment").applyInArrow(lambda table: shared_grams(table, fragments), "key long, grams array<long>")
-    whole = shared.groupBy("key").agg(F.array_sort(F.flatten(F.collect_list("grams"))).alias("grams"))
+    shared = dealt.groupBy("fragment").applyInArrow(
+        lambda table: shared_grams(table, fragments), "part long, keys binary, lengths binary, grams binary"
+    )
+    whole = shared.groupBy("part").applyInArrow(whole_sets, "key long, grams array<long>")
     different = sized.where("key IS NOT NULL").groupBy("key").agg(F.max("n").alias("n"), F.min("doc_id").alias("first_id"))
     partnered = whole.join(different, "key").where(_enough(F.size("grams"), F.col("n"), percent))
     groups = similar_sets(stored(partnered.select("key", "n", "grams"), "sets"), percent)

@@ -2,10 +2,13 @@
 
 import re
 from collections import defaultdict
+from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from formloom.llm import jaccard
 from formloom.llm.jaccard import jaccard_groups
 from formloom.llm.queries import similar_documents
 
@@ -76,3 +79,33 @@ def test_query_matches_all_pairs(spark, data_root):
     folder = f"{data_root}/sf0.001"
     rows = [(r["doc_id"], r["text"]) for r in spark.read.parquet(f"{folder}/documents.parquet").collect()]
     assert ordered(tuple(r) for r in similar_documents(spark, folder).collect()) == ordered(plain_groups(rows))
+
+
+def test_loose_group_is_not_paired_in_full(spark, monkeypatch):
+    """Made-up texts with two of 40 edits each: only pairs with a common edit, a tenth of all, are similar."""
+    words = [f"w{i}" for i in range(170)]
+    texts = [" ".join("New" if i in (4 * a + 3, 4 * b + 3) else w for i, w in enumerate(words)) for a, b in combinations(range(40), 2)]
+    compared = []
+
+    def counted(df, purpose, stored=jaccard.stored):
+        table = stored(df, purpose)
+        if purpose == "pairs":
+            compared.append(table.count())
+        return table
+
+    monkeypatch.setattr(jaccard, "stored", counted)
+    found = jaccard_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["component_id"] for r in found} == {0}
+    assert max(compared) < 4 * len(texts)
+
+
+def test_fragments_give_few_rows():
+    """A fragment's n-grams leave it in one row for each part, however many sets it holds."""
+    keys, grams = np.arange(500), np.tile(np.arange(3), 500)
+    octets = grams.astype("<u8").view(np.uint8).reshape(-1, 8)[:, : jaccard.GRAM_BITS // 8].tobytes()
+    packed = {"fragment": [0], "keys": [keys.tobytes()], "lengths": [np.full(500, 3, "<u4").tobytes()], "grams": [octets]}
+    rows = jaccard.shared_grams(pa.table(packed), 4)
+    assert rows.num_rows == 4
+    sets = jaccard.whole_sets(rows)
+    assert sorted(sets.column("key").to_pylist()) == keys.tolist()
+    assert {len(g) for g in sets.column("grams").to_pylist()} == {3}
