@@ -51,6 +51,19 @@ def test_normalize_tenant_id(spark):
     assert _one(spark, normalize_tenant_id("x"), "y" * 300) == "y" * 254
 
 
+def test_array_size(spark):
+    cases = {
+        '{"a": [1, "x", "true", null, {"b": [1, 2]}, [3], 1.5, 12345678901234567890]}': 8,
+        '{"a": []}': 0,
+        '{"a": {"b": 1}}': None,
+        '{"a": "[1]"}': None,
+        '{"a": null}': None,
+        '{"b": [1]}': None,
+    }
+    for text, size in cases.items():
+        assert _one(spark, J.array_size(F.parse_json("x"), "a"), text) == size, text
+
+
 def test_iso_timestamp(spark):
     cases = {
         '"2019-08-12T21:36:39.244Z"': "2019-08-12 21:36:39.244000",
