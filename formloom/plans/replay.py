@@ -29,7 +29,7 @@ from ..functions.casts import spark_type
 from ..operators import fields
 from ..operators.header import header_columns
 from ..operators.versions import top_per_group
-from ..operators.wide import FieldColumn, element_array, field_value
+from ..operators.wide import FieldColumn, field_value, with_answers
 from ..sources.landing import parse_documents
 from .model import ModelJob, TenantPlan, rejections
 
@@ -130,10 +130,10 @@ def stored_rows(awards: DataFrame, tenant: TenantTimeline, job: ModelJob) -> Dat
     def value(column: FieldColumn) -> Column:
         found = F.lit(None).cast(column.type)
         for month, form_id in tenant.ids[column.name]:
-            found = F.when(F.col("last_month") >= month, field_value(F.col("_e"), form_id, column.type)).otherwise(found)
+            found = F.when(F.col("last_month") >= month, field_value(F.col("_answers"), form_id, column.type)).otherwise(found)
         return found.cast(column.type).alias(column.name, metadata={"comment": column.comment} if column.comment is not None else {})
 
-    rows = awards.select("doc", "last_month", element_array(F.col("doc"), job.spec).alias("_e"))
+    rows = with_answers(awards.select("doc", "last_month"), job.spec)
     return rows.select(*header_columns(F.col("doc"), job.spec), *[value(c) for c in tenant.plan.columns])
 
 

@@ -5,6 +5,7 @@ a multi-valued field, a standard bridge name, a custom-typed field and an empty
 """
 
 import hashlib
+import json
 import tempfile
 
 import pytest
@@ -16,6 +17,7 @@ from formloom.plans import jobs
 from formloom.plans.model import ModelJob, manifest, tables_long
 from formloom.sources.landing import parse_documents
 from formloom.operators.versions import stage
+from formloom.operators.wide import FieldColumn, merge_source
 from formloom.sources.warehouse import RunInterrupted, Warehouse
 
 DOCS = [
@@ -190,3 +192,18 @@ def test_restart_writes_every_table_once_and_keeps_finished_work(spark, monkeypa
     got = sorted(map(tuple, jobs.dynamic_model_restart(spark, folder).collect()))
     assert len(finished) == len(set(finished))
     assert got == sorted(map(tuple, manifest(_fresh_run(spark)).collect()))
+
+
+def test_elements_are_searched_once_for_all_columns(spark):
+    elements = [("a", "1"), ("a", "2"), ("A", "3"), ("b", None), ("b", "x")]
+    doc = {"awardId": "1", "tenantId": "t", "formElements": [{"id": i, "answer": a} for i, a in elements] + [{"answer": "no id"}, "text"]}
+    current = spark.createDataFrame([(json.dumps(doc), 7)], "raw string, element_count int").select(F.parse_json("raw").alias("doc"), "element_count")
+
+    def searches(wide):
+        return wide._jdf.queryExecution().optimizedPlan().toString().count("filter(")
+
+    columns = [FieldColumn(f"c{k}", i, t) for k, (i, t) in enumerate([("a", "decimal(38,0)"), ("A", "string"), ("b", "variant"), ("c", "string")])]
+    wide = merge_source(current, columns)
+    found = wide.select("c0", "c1", F.to_json("c2"), "c3").first()
+    assert tuple(found) == (2, "3", '"x"', None)
+    assert searches(wide) == searches(merge_source(current, columns[:1]))
