@@ -9,10 +9,12 @@ loss is then fitted on these values by dual coordinate descent.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -81,7 +83,7 @@ def fit_quality(
         return indicators(body), np.zeros(0)
 
     def fit(examples: pa.Table) -> pa.Table:
-        model = fit_indicators(examples.sort_by([("label", "ascending"), ("text_hash", "ascending")]), smoothing)
+        model = fit_indicators(examples, smoothing)
         return pa.table({"weights": pa.array([model.weights.astype("<f4").tobytes()], pa.binary()), "intercept": [model.intercept]})
 
     sample = sampled_features(texts, labelled_sample(labelled, "label", per_label), "label", found)
@@ -91,10 +93,33 @@ def fit_quality(
     return QualityModel(np.frombuffer(fitted["weights"], "<f4"), fitted["intercept"])
 
 
+class ScaledIndicators(Sequence):
+    """(ids, values) of each text's indicators and the intercept.
+
+    Values are worked out when a text is asked for: those of all texts would take several times the memory of the ids.
+    """
+
+    def __init__(self, features: list[np.ndarray], ratios: np.ndarray):
+        self.features = features
+        self.ratios = ratios  # the last one is the intercept's
+
+    def __len__(self) -> int:
+        return len(self.features)
+
+    def __getitem__(self, i: int) -> tuple[np.ndarray, np.ndarray]:
+        ids = np.append(self.features[i], len(self.ratios) - 1)
+        values = self.ratios[ids]
+        values[:-1] /= max(len(ids) - 1, 1) ** 0.5
+        return ids, values
+
+
 def fit_indicators(examples: pa.Table, smoothing: float) -> QualityModel:
-    """The model of texts with a ``label`` and packed ``features``."""
-    good = examples.column("label").to_numpy() == 1
-    features = [ids for ids, _ in unpacked(examples.column("features"))]
+    """The model of texts with ``text_hash``, ``label`` and packed ``features``, whatever their order."""
+    # Only the small columns are sorted; the features stay where they are.
+    order = pc.sort_indices(examples.select(["label", "text_hash"]), [("label", "ascending"), ("text_hash", "ascending")]).to_numpy()
+    good = examples.column("label").to_numpy()[order] == 1
+    found = unpacked(examples.column("features"))
+    features = [found[i][0] for i in order]
     size = 1 << BITS
     if good.all() or not good.any():
         return QualityModel(np.zeros(size, np.float32), 2.0 if good[0] else -2.0)
@@ -103,11 +128,7 @@ def fit_indicators(examples: pa.Table, smoothing: float) -> QualityModel:
         counts[int(kind), ids] += 1
     totals = np.array([(~good).sum(), good.sum()]) + 2 * smoothing
     ratios = np.log(counts[1] / totals[1]) - np.log(counts[0] / totals[0])
-    ratios = np.append(ratios, 1.0)  # the last feature is constant: the intercept
-    scaled = []
-    for ids in features:
-        values = np.append(ratios[ids] / max(len(ids), 1) ** 0.5, 1.0)
-        scaled.append((np.append(ids, size), values))
+    scaled = ScaledIndicators(features, np.append(ratios, 1.0))  # the last feature is constant: the intercept
     signs = np.where(good, 1, -1)
     balance = {1: len(good) / (2 * good.sum()), -1: len(good) / (2 * (~good).sum())}
     fitted = fit_hinge(scaled, signs, size + 1, cost=1, class_weights=balance)

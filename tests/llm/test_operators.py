@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from formloom.llm.language_id import fit_languages, identify_languages
 from formloom.llm.linear import labelled_sample
 from formloom.llm.licenses import TEMPLATES, scan_licenses
 from formloom.llm.packing import pack_documents, plan_windows
-from formloom.llm.quality import fit_quality, score_quality
+from formloom.llm.quality import fit_indicators, fit_quality, score_quality
 from formloom.llm.queries import document_languages, document_quality
 from formloom.llm.sharding import shard_documents
 from formloom.llm.simhash import fingerprint_links, group_bits, near_duplicate_groups
@@ -371,3 +372,19 @@ def test_a_text_may_hold_a_thousand_licenses(spark):
     text = "\n\n".join(f"Part {i}\n{edited}" for i in range(1000))
     found = scan_licenses(spark.createDataFrame([(text,)], "text string")).first()["licenses"]
     assert found[0]["license"] == "MIT" and 0.9 < found[0]["dice"] < 1
+
+
+def test_quality_fit_takes_less_memory_than_its_features():
+    rng = np.random.default_rng(1)
+    ids = [np.sort(rng.choice(1 << 18, 20_000, replace=False)).astype("<i4").tobytes() for _ in range(200)]
+    features = pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array([b""] * 200, pa.binary())], ["ids", "counts"])
+    examples = pa.table({"text_hash": range(200), "label": [i % 2 for i in range(200)], "features": features})
+    shuffled = examples.take(rng.permutation(200))
+    tracemalloc.start()
+    try:
+        model = fit_indicators(shuffled, 1.0)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < features.nbytes
+    assert model.weights.any() and (model.weights == fit_indicators(examples, 1.0).weights).all()
