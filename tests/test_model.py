@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from conftest import landing_frame
 from formloom.operators import fields
+from formloom.operators import wide as wide_tables
 from formloom.plans import jobs
-from formloom.plans.model import ModelJob, manifest, tables_long
+from formloom.plans.model import ModelJob, manifest, tables_long, type_name
 from formloom.sources.landing import parse_documents
 from formloom.operators.versions import stage
 from formloom.operators.wide import FieldColumn, merge_source
@@ -207,3 +208,21 @@ def test_elements_are_searched_once_for_all_columns(spark):
     found = wide.select("c0", "c1", F.to_json("c2"), "c3").first()
     assert tuple(found) == (2, "3", '"x"', None)
     assert searches(wide) == searches(merge_source(current, columns[:1]))
+
+
+def test_expressions_are_built_once_for_each_column_type(spark, monkeypatch):
+    calls = []
+    for name in ("cast_value", "value_json"):
+        made = getattr(wide_tables, name)
+        monkeypatch.setattr(wide_tables, name, lambda *args, name=name, made=made: calls.append(name) or made(*args))
+    current = spark.createDataFrame([('{"awardId": "1", "tenantId": "t"}', 1)], "raw string, element_count int").select(
+        F.parse_json("raw").alias("doc"), "element_count"
+    )
+
+    def built(n):
+        calls.clear()
+        wide = merge_source(current, [FieldColumn(f"c{k}", f"f{k}", "date") for k in range(n)])
+        wide_tables.long_form(wide, {f.name: type_name(f.dataType) for f in wide.schema.fields})
+        return sorted(calls)
+
+    assert built(20) == built(1)
